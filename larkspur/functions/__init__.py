@@ -15,7 +15,7 @@ from larkspur.functions.dates import (
     utc_text,
     weekday_name,
 )
-from larkspur.functions.numbers import decimal_number, whole_number
+from larkspur.functions.numbers import decimal_number, exact_mean, whole_number
 from larkspur.functions.text import (
     after,
     before,
@@ -27,7 +27,7 @@ from larkspur.functions.text import (
 
 __all__ = [
     "MONTH_NAMES", "after", "before", "blank_to_null", "concat_text", "date_parts",
-    "decimal_number", "floor_time", "month_name", "normalize_day_month_year",
+    "decimal_number", "exact_mean", "floor_time", "month_name", "normalize_day_month_year",
     "parse_timestamp_text", "split_list", "trim_space", "utc_text", "weekday_name",
     "whole_number",
 ]

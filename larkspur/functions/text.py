@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TO_END = F.lit(2**31 - 1)
+_TO_END = 2**31 - 1  # substring length meaning "to the end"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,7 +39,7 @@ def after(c: Column | str, sep: str) -> Column:
     """Text after the first ``sep``; NULL when ``sep`` is absent or the slice is empty."""
     c = _col(c)
     idx = F.instr(c, sep)
-    return F.nullif(F.when(idx > 0, c.substr(idx + len(sep), _TO_END)), F.lit(""))
+    return F.nullif(F.when(idx > 0, c.substr(idx + len(sep), F.lit(_TO_END))), F.lit(""))
 
 
 def split_list(c: Column | str, sep: str) -> Column:

@@ -51,6 +51,17 @@ def count_by(df: DataFrame, *keys: str | Column, name: str = "count") -> DataFra
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def word_count(df: DataFrame, col: str) -> DataFrame:
+    """Pieces between single spaces and their counts; case, punctuation and empty pieces kept.
+
+    Works on batch and streaming input alike; counts combine map-side, so a
+    very common word does not skew the shuffle.
+    """
+    pieces = F.split(F.col(col), " ", -1)
+    return (df.where(F.col(col).isNotNull()).select(F.explode(pieces).alias("word"))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+
+
 def distinct_of(df: DataFrame, expr: Column, name: str = "value") -> DataFrame:
     """Distinct values of an expression."""
     return df.select(expr.alias(name)).distinct()

@@ -295,3 +295,87 @@ def warehouse_count(spark: SparkSession, url: str, table: str, properties: dict[
     """Row count evaluated by the database itself."""
     return read_jdbc_query(spark, url, f"SELECT COUNT(*) AS row_count FROM {table}", properties).select(
         F.col("row_count").cast("bigint").alias("row_count"))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their
+# names) stating what the queries above return; tests compare the two.
+
+_WHOLE = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS {t}) END"
+_NUMBER = ("CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+           "THEN TRY_CAST(trim({c}) AS DOUBLE) END")
+_YEAR = _WHOLE.format(c="Year", t="INTEGER")
+_ALL_COLUMNS = ", ".join(FLIGHT_COLUMNS)
+_DECODED_MESSAGES = """
+WITH m AS (
+  SELECT topic, "partition", "offset", TRY_CAST(decode(value) AS JSON) AS j
+  FROM messages WHERE topic = 'airline-flights'
+), o AS (
+  SELECT topic, "partition", "offset", CASE WHEN json_type(j) = 'OBJECT' THEN j END AS v FROM m
+), d AS (
+  SELECT topic, "partition", "offset", json_extract_string(v, '$.id') AS id, json_extract_string(v, '$.Year') AS Year,
+         json_extract_string(v, '$.Reporting_Airline') AS Reporting_Airline
+  FROM o
+)"""
+
+CARRIER_COUNTS_SQL = f"""
+SELECT Reporting_Airline, count(*) AS total_flights FROM flights
+WHERE {_YEAR} >= 2005 GROUP BY Reporting_Airline ORDER BY Reporting_Airline"""
+
+ROUTE_DELAY_STATS_SQL = f"""
+SELECT Origin, Dest, {_YEAR} AS year, count(*) AS flights,
+       count(*) FILTER (WHERE Cancelled = '1.00') AS cancelled,
+       avg({_NUMBER.format(c="DepDelay")}) AS avg_dep_delay,
+       avg({_NUMBER.format(c="ArrDelay")}) AS avg_arr_delay,
+       max({_NUMBER.format(c="DepDelay")}) AS max_dep_delay
+FROM flights WHERE {_YEAR} IS NOT NULL GROUP BY ALL"""
+
+MONTH_NAMES_SQL = f"""
+SELECT Month,
+       CASE WHEN m IS NULL THEN NULL WHEN m BETWEEN 1 AND 12 THEN monthname(make_date(2000, m::INTEGER, 1))
+            ELSE 'January' END AS month_name,
+       count(*) AS flights
+FROM (SELECT Month, {_WHOLE.format(c="Month", t="BIGINT")} AS m FROM flights) GROUP BY Month, m"""
+
+CANCELLATION_LABELS_SQL = """
+SELECT f.CancellationCode, c.label, count(*) AS cancelled_flights
+FROM flights f
+JOIN (VALUES ('A', 'Carrier'), ('B', 'Weather'), ('C', 'National Air System'), ('D', 'Security')) c(code, label)
+  ON f.CancellationCode = c.code
+WHERE f.Cancelled = '1.00' GROUP BY 1, 2"""
+
+TOP_DEPARTURE_DELAYS_SQL = f"""
+SELECT {_ALL_COLUMNS}, {_NUMBER.format(c="DepDelay")} AS dep_delay FROM flights
+WHERE {_NUMBER.format(c="DepDelay")} IS NOT NULL
+ORDER BY dep_delay DESC, {_WHOLE.format(c="id", t="BIGINT")} ASC NULLS FIRST,
+         {", ".join(c + " ASC NULLS FIRST" for c in FLIGHT_COLUMNS)}
+LIMIT 10"""
+
+FLIGHT_ROWS_SQL = f"SELECT {_ALL_COLUMNS} FROM flights"
+YEAR_LAYOUT_SQL = "SELECT " + ", ".join("nullif(Year, '') AS Year" if c == "Year" else c for c in FLIGHT_COLUMNS) + " FROM flights"
+YEAR_CARRIER_LAYOUT_SQL = "SELECT " + ", ".join(
+    f"nullif({c}, '') AS {c}" if c in ("Year", "Reporting_Airline") else c for c in FLIGHT_COLUMNS) + " FROM flights"
+CSV_REWRITE_SQL = f"""
+SELECT 'coalesced' AS copy, {_ALL_COLUMNS} FROM flights
+UNION ALL SELECT 'rebalanced' AS copy, {_ALL_COLUMNS} FROM flights"""
+YEAR_PARTITION_READ_SQL = f"SELECT {_ALL_COLUMNS} FROM flights WHERE Year = '2016'"
+CSV_PROFILE_SQL = "SELECT count(*) AS row_count, CAST(25 AS INTEGER) AS column_count FROM flights"
+
+TOPIC_PUBLISH_SQL = """
+SELECT id AS key,
+       CAST(CASE WHEN Year IS NULL THEN json_object('id', id, 'Reporting_Airline', Reporting_Airline)
+                 ELSE json_object('id', id, 'Year', Year, 'Reporting_Airline', Reporting_Airline) END AS VARCHAR) AS value
+FROM flights"""
+
+TOPIC_RELAY_SQL = _DECODED_MESSAGES + f"""
+SELECT id, Year, Reporting_Airline, id AS out_key FROM d WHERE {_YEAR} >= 2015"""
+
+MESSAGE_CARRIER_COUNTS_SQL = _DECODED_MESSAGES + """
+SELECT Reporting_Airline, count(*) AS message_count FROM d GROUP BY Reporting_Airline"""
+
+MESSAGE_RECONCILE_SQL = _DECODED_MESSAGES + """
+SELECT topic, "partition", "offset", id,
+       EXISTS (SELECT 1 FROM flights f WHERE f.id = d.id) AS found,
+       EXISTS (SELECT 1 FROM flights f WHERE f.id = d.id AND f.Year = d.Year
+               AND f.Reporting_Airline = d.Reporting_Airline) AS matches
+FROM d WHERE id IS NOT NULL"""

@@ -204,3 +204,71 @@ def import_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     pick = {f: (F.col("details").getField(f) if f in detail_fields else F.lit(None).cast("string")) for f in ("colour", "brand")}
     return df.select(F.col("product_id").cast("bigint"), F.col("product_name").cast("string"),
                      F.col("unit_price").cast("double"), pick["colour"].alias("colour"), pick["brand"].alias("brand"))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what the queries return.
+
+_DOCS = """
+WITH docs AS (
+  SELECT p.* EXCLUDE (t), CASE WHEN json_type(t) = 'OBJECT' THEN t END AS d
+  FROM (SELECT *, TRY_CAST(decode(product_details) AS JSON) AS t FROM products) p
+)"""
+_RATINGS = _DOCS + """,
+ratings AS (
+  SELECT product_id, CAST(json_extract(r, '$.rating') AS INTEGER) AS rating, json_extract_string(r, '$.review') AS review
+  FROM (SELECT product_id, unnest(json_extract(d, '$.reviews[*]')) AS r FROM docs WHERE d IS NOT NULL)
+)"""
+_DETAIL_FIELDS = """
+json_extract_string(d, '$.colour') AS colour, json_extract_string(d, '$.gender') AS gender,
+json_extract_string(d, '$.brand') AS brand, json_extract_string(d, '$.description') AS description,
+json_extract_string(d, '$.sizes') AS sizes"""
+
+DETAILS_TABLE_SQL = _DOCS + f"""
+SELECT product_id, product_name, unit_price, {_DETAIL_FIELDS} FROM docs"""
+
+RATINGS_TABLE_SQL = _RATINGS + "\nSELECT product_id, rating, review FROM ratings"
+
+RATINGS_REPORT_SQL = _RATINGS + f""",
+details AS (SELECT product_id, product_name, unit_price, {_DETAIL_FIELDS} FROM docs)
+SELECT d.*, r.rating, r.review FROM details d LEFT JOIN ratings r USING (product_id)"""
+
+FIRST_REVIEW_SQL = _DOCS + """
+SELECT product_id, CAST(json_extract(d, '$.reviews[0].rating') AS INTEGER) AS first_rating,
+       json_extract_string(d, '$.reviews[0].review') AS first_review,
+       json_extract_string(d, '$.sizes[0]') AS first_size
+FROM docs"""
+
+RATING_SUMMARY_SQL = _RATINGS + """
+SELECT p.product_id, count(r.product_id) AS review_count, avg(r.rating) AS avg_rating,
+       min(r.rating) AS min_rating, max(r.rating) AS max_rating
+FROM products p LEFT JOIN ratings r USING (product_id) GROUP BY p.product_id"""
+
+DETAILS_FLATTEN_SQL = _DOCS + """,
+parts AS (
+  SELECT product_id, d, json_extract_string(d, '$.sizes[*]') AS sizes, json_extract(d, '$.reviews[*]') AS reviews
+  FROM docs
+)
+SELECT product_id, json_extract_string(d, '$.colour') AS colour, json_extract_string(d, '$.gender') AS gender,
+       json_extract_string(d, '$.brand') AS brand, json_extract_string(d, '$.description') AS description,
+       size AS sizes, CAST(json_extract(review, '$.rating') AS INTEGER) AS reviews_rating,
+       json_extract_string(review, '$.review') AS reviews_review
+FROM parts,
+     unnest(CASE WHEN sizes IS NULL OR len(sizes) = 0 THEN [NULL::VARCHAR] ELSE sizes END) AS s(size),
+     unnest(CASE WHEN reviews IS NULL OR len(reviews) = 0 THEN [NULL::JSON] ELSE reviews END) AS v(review)"""
+
+DELETE_UNSHIPPED_SQL = "SELECT * FROM order_items WHERE shipment_id IS NOT NULL"
+
+PRODUCTS_WITHOUT_ORDERS_SQL = """
+SELECT product_id, product_name, unit_price FROM products p
+WHERE NOT EXISTS (SELECT 1 FROM order_items o WHERE o.product_id = p.product_id)"""
+
+ORDER_LINES_WITH_PRODUCTS_SQL = """
+SELECT o.order_id, o.line_item_id, o.product_id, p.product_name, o.quantity, o.unit_price,
+       CAST(o.unit_price * o.quantity AS DECIMAL(21, 2)) AS line_total
+FROM order_items o JOIN products p USING (product_id) WHERE o.quantity > 0"""
+
+JSON_ARRAY_IMPORT_SQL = _DOCS + """
+SELECT product_id, product_name, CAST(unit_price AS DOUBLE) AS unit_price,
+       json_extract_string(d, '$.colour') AS colour, json_extract_string(d, '$.brand') AS brand
+FROM docs"""

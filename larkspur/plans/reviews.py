@@ -11,7 +11,7 @@ from larkspur.functions import date_parts, split_list, trim_space
 from larkspur.operators import tables as tbl
 from larkspur.operators.nested import flatten
 from larkspur.operators.ranking import number_rows
-from larkspur.operators.relational import bounded_broadcast, cached, first_n
+from larkspur.operators.relational import bounded_broadcast, cached, first_n, word_count
 from larkspur.session import scratch_path, unique_name
 from larkspur.sources.files import read_parquet, table_path
 
@@ -156,12 +156,63 @@ def review_top_businesses(spark: SparkSession, tables: str, k: int = 10) -> Data
     return top_businesses(read_reviews(spark, tables), k)
 
 
-def word_count(df: DataFrame, col: str) -> DataFrame:
-    """Pieces between single spaces and their counts; case, punctuation and empty pieces kept."""
-    return (df.where(F.col(col).isNotNull())
-            .select(F.explode(split_list(F.col(col), " ")).alias("word"))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-
-
 def review_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return word_count(read_reviews(spark, tables), "text")
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what the queries return.
+
+_LABELS = """
+WITH labels AS (
+  SELECT DISTINCT business_id, trim(piece) AS category
+  FROM (SELECT business_id, unnest(string_split(categories, ',')) AS piece FROM businesses)
+  WHERE trim(piece) <> ''
+)"""
+
+CATEGORY_DICTIONARY_SQL = _LABELS + """
+SELECT CAST(row_number() OVER (ORDER BY category) AS INTEGER) AS category_id, category
+FROM (SELECT DISTINCT category FROM labels)"""
+
+CATEGORY_BRIDGE_SQL = _LABELS + """,
+dictionary AS (SELECT row_number() OVER (ORDER BY category) AS category_id, category
+               FROM (SELECT DISTINCT category FROM labels))
+SELECT l.business_id, CAST(d.category_id AS INTEGER) AS category_id FROM labels l JOIN dictionary d USING (category)"""
+
+REVIEW_CALENDAR_SQL = """
+SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       monthname(d) AS month_name, dayname(d) AS weekday, CAST(weekofyear(d) AS INTEGER) AS week_of_year
+FROM (SELECT *, CAST(TRY_STRPTIME(substr(date, 1, 10), '%Y-%m-%d') AS DATE) AS d FROM reviews)"""
+
+BUSINESS_FLATTEN_SQL = """
+SELECT business_id, name, address, city, state, postal_code, latitude, longitude, stars, review_count, is_open,
+       attributes.BusinessAcceptsCreditCards AS attributes_BusinessAcceptsCreditCards,
+       attributes.WiFi AS attributes_WiFi,
+       attributes.RestaurantsPriceRange2 AS attributes_RestaurantsPriceRange2,
+       attributes.Ambience AS attributes_Ambience,
+       categories,
+       hours.Monday AS hours_Monday, hours.Tuesday AS hours_Tuesday, hours.Wednesday AS hours_Wednesday,
+       hours.Thursday AS hours_Thursday, hours.Friday AS hours_Friday, hours.Saturday AS hours_Saturday,
+       hours.Sunday AS hours_Sunday
+FROM businesses"""
+
+REVIEW_CATEGORY_JOIN_SQL = _LABELS + """
+SELECT r.review_id, r.business_id, l.category, r.stars FROM reviews r JOIN labels l USING (business_id)"""
+
+CATEGORY_REVIEW_STARS_SQL = _LABELS + """
+SELECT l.category, count(*) AS review_count, avg(r.stars) AS avg_stars
+FROM reviews r JOIN labels l USING (business_id) GROUP BY l.category"""
+
+MONTHLY_BUSINESS_STARS_SQL = """
+SELECT business_id, substr(date, 1, 7) AS month, count(*) AS reviews, avg(stars) AS avg_stars
+FROM reviews GROUP BY ALL"""
+
+TOP_BUSINESSES_SQL = """
+SELECT business_id, count(*) AS reviews FROM reviews GROUP BY business_id
+ORDER BY reviews DESC, business_id ASC LIMIT 10"""
+
+WORD_COUNT_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split(text, ' ')) AS word FROM reviews WHERE text IS NOT NULL)
+GROUP BY word"""

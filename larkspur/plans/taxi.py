@@ -71,3 +71,16 @@ def total_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def taxi_total_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
     return total_quantiles(read_parquet(spark, table_path(tables, "taxi_trips")))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what the queries return.
+
+SHARED_TRIPS_SQL = """
+SELECT VendorID, tpep_pickup_datetime, passenger_count FROM taxi_trips
+WHERE total_amount > 1 AND passenger_count > 2"""
+
+ZONE_HOURLY_TRIPS_SQL = """
+SELECT PULocationID, date_trunc('hour', tpep_pickup_datetime) AS hour, count(*) AS trips,
+       sum(total_amount) AS revenue, avg(passenger_count) AS mean_passengers
+FROM taxi_trips GROUP BY ALL"""

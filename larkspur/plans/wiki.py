@@ -123,3 +123,21 @@ def distinct_editors(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def wiki_channel_distinct_editors_approx(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_editors(read_parquet(spark, table_path(tables, "wiki_edits")))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what the queries return.
+
+FILTERED_EDITS_SQL = "SELECT * FROM wiki_edits WHERE isRobot = false AND countryName = 'United States'"
+
+EDIT_TOTALS_SQL = """
+SELECT count(*) AS total_edits,
+       count(*) FILTER (WHERE isRobot = false AND countryName = 'United States') AS kept_edits
+FROM wiki_edits"""
+
+CHANNEL_COUNTS_SQL = "SELECT channel, count(*) AS count FROM wiki_edits GROUP BY channel"
+
+HOURLY_CHANNEL_EDITS_SQL = """
+SELECT channel, date_trunc('hour', timezone('UTC', TRY_CAST(time AS TIMESTAMPTZ))) AS hour,
+       count(*) AS edits, sum(added) AS added, sum(deleted) AS deleted
+FROM wiki_edits WHERE TRY_CAST(time AS TIMESTAMPTZ) IS NOT NULL GROUP BY ALL"""

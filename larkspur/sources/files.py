@@ -1,9 +1,10 @@
-"""File sources and sinks with options shared between writer and reader.
+r"""File sources and sinks with options shared between writer and reader.
 
 CSV is written and read with one option set, so a round trip is exact:
 headers are written and skipped per file, surrounding spaces survive (Spark's
-writer trims them by default), quotes are doubled as in RFC 4180 and
-timestamps keep microseconds and their offset.
+writer trims them by default), quotes are doubled as in RFC 4180, NULL is
+written as ``\N`` so it stays apart from an empty string, and timestamps keep
+microseconds and their offset.
 """
 
 from __future__ import annotations
@@ -19,11 +20,19 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` in a folder holding one ``<name>.parquet`` per table."""
     return f"{folder.rstrip('/')}/{name}.parquet"
