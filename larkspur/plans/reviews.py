@@ -11,7 +11,7 @@ from larkspur.functions import date_parts, split_list, trim_space
 from larkspur.operators import tables as tbl
 from larkspur.operators.nested import flatten
 from larkspur.operators.ranking import number_rows
-from larkspur.operators.relational import bounded_broadcast, cached, first_n, word_count
+from larkspur.operators.relational import bounded_broadcast, cached, distinct_of, first_n, word_count
 from larkspur.session import scratch_path, unique_name
 from larkspur.sources.files import read_parquet, table_path
 
@@ -42,7 +42,7 @@ def business_labels(businesses: DataFrame) -> DataFrame:
 
 def category_dictionary(labels: DataFrame) -> DataFrame:
     """Every distinct label numbered 1..n in code-point order (ids are stable for one input)."""
-    distinct = labels.select("category").distinct()
+    distinct = distinct_of(labels, F.col("category"), "category")
     numbered = number_rows(distinct, [F.col("category").asc()], out="category_id")
     return numbered.select(F.col("category_id").cast("int"), "category")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -69,9 +70,30 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool =
     writer.csv(path)
 
 
+def cluster_by(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Range-partition on ``by`` plus a hash of the whole row before a partitioned write.
+
+    Each task then holds a contiguous run of partition values, so a write
+    makes about one file per partition value rather than one per value in
+    every task, while a value holding many rows still spans several tasks.
+    """
+    return df.repartitionByRange(*by, F.xxhash64(*df.columns))
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
-                  partition_by: Sequence[str] = (), dynamic: bool = False) -> None:
-    """Write Parquet; ``dynamic`` replaces only the partitions present in ``df``."""
+                  partition_by: Sequence[str] = (), dynamic: bool = False,
+                  layout: str | None = None) -> None:
+    """Write Parquet; ``dynamic`` replaces only the partitions present in ``df``.
+
+    ``layout`` shuffles before a partitioned write: ``"hash"`` sends each
+    partition value to one task (one file per value; use it when a value's
+    size is bounded, e.g. a calendar month of daily rates), ``"range"``
+    clusters with :func:`cluster_by` for values of any size.
+    """
+    if partition_by and layout == "hash":
+        df = df.repartition(*partition_by)
+    elif partition_by and layout == "range":
+        df = cluster_by(df, partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -85,13 +107,15 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "c
                       tasks: int | None = None) -> None:
     """One directory per value of ``by``.
 
-    ``tasks`` first redistributes rows round-robin into exactly that many write
-    tasks, so no directory receives more than ``tasks`` files; ``max_rows`` caps
-    the rows in any one file. Without either, every task writes its rows
-    sorted by the partition columns, one open file at a time.
+    ``tasks`` redistributes rows round-robin into exactly that many write
+    tasks, so no directory receives more than ``tasks`` files. Otherwise rows
+    are range-partitioned on ``by`` plus a hash of the whole row: each task
+    then writes a contiguous run of directories (about one file per directory
+    and task boundary, instead of one per directory in every task), and a
+    value holding a large share of the rows is still spread over several
+    tasks. ``max_rows`` caps the rows in any one file.
     """
-    if tasks:
-        df = df.repartition(int(tasks))
+    df = df.repartition(int(tasks)) if tasks else cluster_by(df, by)
     if fmt == "csv":
         write_csv(df, path, mode=mode, partition_by=by, max_records_per_file=max_rows)
         return

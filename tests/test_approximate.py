@@ -46,3 +46,26 @@ def test_identity_keeps_rows_and_ids(spark, tables):
     assert len(new) == sum(r["customer_id"] is None for r in src)
     assert len(set(new)) == len(new) and all(i > max(existing) for i in new)
     assert all(r["customer_id"] is not None for r in out)
+
+
+def test_device_pivot_matches_per_device_means(spark, tables):
+    from pyspark.sql import functions as F
+
+    from larkspur.plans import sensors
+    readings = read_parquet(spark, table_path(tables, "sensor_readings"))
+    devices = sensors.busiest_devices(readings, 2)
+    pivot = sensors.device_pivot(readings, devices)
+    assert pivot.columns == ["minute", *devices]
+    for device in devices:
+        got = {r["minute"]: r[device] for r in pivot.select("minute", device).collect() if r[device] is not None}
+        rows = readings.where(F.col("device_id") == device).collect()
+        sums: dict = {}
+        for r in rows:
+            if r["temperature"] is None:
+                continue
+            minute = r["ts"].replace(second=0, microsecond=0)
+            total, n = sums.get(minute, (0, 0))
+            sums[minute] = (total + r["temperature"], n + 1)
+        want = {m: float(t / n) for m, (t, n) in sums.items()}
+        assert {m.replace(tzinfo=None): round(v, 9) for m, v in got.items()} == {
+            m.replace(tzinfo=None): round(v, 9) for m, v in want.items()}
