@@ -263,11 +263,11 @@ def reconcile(decoded: DataFrame, flights: DataFrame) -> DataFrame:
     """Per message: does its id exist among the flight rows, and do year and carrier agree?
 
     Flight rows are first reduced to one row per id holding its distinct
-    (Year, carrier) pairs, so the join has one match per message and shares
-    the id partitioning with that aggregate.
+    (Year, carrier) pairs (one shuffle; copies collapse map-side), so the
+    join has one match per message and shares the id partitioning of that
+    aggregate.
     """
-    by_id = (flights.select("id", "Year", "Reporting_Airline").distinct()
-             .groupBy("id").agg(F.collect_list(F.struct("Year", "Reporting_Airline")).alias("pairs")))
+    by_id = flights.groupBy("id").agg(F.collect_set(F.struct("Year", "Reporting_Airline")).alias("pairs"))
     joined = decoded.where(F.col("id").isNotNull()).join(by_id, "id", "left")
     matches = F.exists("pairs", lambda p: (p["Year"] == F.col("Year")) & (p["Reporting_Airline"] == F.col("Reporting_Airline")))
     return joined.select("topic", "partition", "offset", "id",

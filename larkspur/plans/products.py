@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from larkspur.operators import tables as tbl
 from larkspur.operators.nested import element, flatten, json_rows, parse_json_object
-from larkspur.operators.relational import bounded_broadcast
+from larkspur.operators.skew import join_dimension
 from larkspur.session import scratch_path, unique_name
 from larkspur.sources.files import read_json, read_parquet, table_path
 
@@ -185,10 +185,12 @@ def lines_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with a positive quantity, their product name and the exact line total.
 
     The catalogue side is broadcast only when it is proven small; otherwise
-    both sides shuffle and adaptive execution splits a hot product's lines.
+    the join is salted so a product holding many lines spreads over tasks.
     """
-    names = bounded_broadcast(products.select("product_id", "product_name"), MAX_BROADCAST_PRODUCTS)
-    return (items.where(F.col("quantity") > 0).join(names, "product_id")
+    names = products.select("product_id", "product_name")
+    joined = join_dimension(items.where(F.col("quantity") > 0), names, "product_id",
+                            max_broadcast_rows=MAX_BROADCAST_PRODUCTS)
+    return (joined
             .select("order_id", "line_item_id", "product_id", "product_name", "quantity", "unit_price",
                     (F.col("unit_price") * F.col("quantity")).alias("line_total")))
 

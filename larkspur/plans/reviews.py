@@ -11,7 +11,8 @@ from larkspur.functions import date_parts, split_list, trim_space
 from larkspur.operators import tables as tbl
 from larkspur.operators.nested import flatten
 from larkspur.operators.ranking import number_rows
-from larkspur.operators.relational import bounded_broadcast, cached, distinct_of, first_n, word_count
+from larkspur.operators.skew import join_dimension
+from larkspur.operators.relational import cached, distinct_of, first_n, word_count
 from larkspur.session import scratch_path, unique_name
 from larkspur.sources.files import read_parquet, table_path
 
@@ -50,10 +51,10 @@ def category_dictionary(labels: DataFrame) -> DataFrame:
 def category_bridge(labels: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Business-to-category ids; a label missing from the dictionary fails the job.
 
-    The dictionary is broadcast when proven small, so a label shared by most
-    businesses causes no skewed shuffle partition.
+    The dictionary is broadcast when proven small; otherwise a label shared by
+    most businesses is salted across tasks.
     """
-    joined = labels.join(bounded_broadcast(dictionary, MAX_BROADCAST_LABELS), "category", "left")
+    joined = join_dimension(labels, dictionary, "category", "left", max_broadcast_rows=MAX_BROADCAST_LABELS)
     missing = F.raise_error(F.concat(F.lit("label missing from the category dictionary: "), F.col("category")))
     checked = F.when(F.col("category_id").isNull(), missing.cast("int")).otherwise(F.col("category_id"))
     return joined.select("business_id", checked.alias("category_id"))
@@ -109,10 +110,9 @@ def review_calendar_query(spark: SparkSession, tables: str) -> DataFrame:
 
 def review_categories(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each review once per distinct label of its business."""
-    labels = bounded_broadcast(business_labels(businesses), MAX_BROADCAST_LABELS)
-    return (reviews.select("review_id", "business_id", "stars")
-            .join(labels, "business_id")
-            .select("review_id", "business_id", "category", "stars"))
+    joined = join_dimension(reviews.select("review_id", "business_id", "stars"), business_labels(businesses),
+                            "business_id", max_broadcast_rows=MAX_BROADCAST_LABELS)
+    return joined.select("review_id", "business_id", "category", "stars")
 
 
 def review_category_join(spark: SparkSession, tables: str) -> DataFrame:

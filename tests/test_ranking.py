@@ -27,3 +27,15 @@ def test_assign_identity_gives_distinct_ids_above_max(spark, workdir):
     existing_max = max(i for i in range(1, 200) if i % 3)
     assert len(set(new)) == len(new) and min(new) > existing_max
     assert kept == {i for i in range(1, 200) if i % 3}
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from larkspur.operators.skew import hot_keys, salted_join
+    # Made-up facts where key 1 holds half of all rows.
+    facts = spark.createDataFrame([(1 if i % 2 else i, i) for i in range(2000)], "k int, v int")
+    dim = spark.createDataFrame([(k, f"name{k}") for k in range(0, 2000, 7)] + [(1, "one"), (1, "uno")], "k int, name string")
+    assert 1 in hot_keys(facts, "k", share=0.2, fraction=0.5)
+    for how in ("inner", "left"):
+        salted = salted_join(facts, dim, "k", how, hot=[1], buckets=8)
+        plain = facts.join(dim, "k", how)
+        assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
