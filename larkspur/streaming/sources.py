@@ -8,6 +8,22 @@ from pyspark.sql import types as T
 from larkspur.sources.files import CSV_OPTIONS
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A child session for one streaming query, with its own state partition count.
+
+    A stateful query keeps the shuffle partition count it started with (it is
+    stored in the checkpoint), and every micro-batch runs one state-store task
+    per partition; the count should follow the state's size, not a batch
+    default. The child session shares the cluster but not the caller's
+    settings, so setting it changes nothing for other jobs.
+    """
+    child = spark.newSession()
+    for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled"):
+        child.conf.set(key, spark.conf.get(key))
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    return child
+
+
 def stream_csv(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None,
                **options: str) -> DataFrame:
     """Watch a folder for new headered CSV files.
