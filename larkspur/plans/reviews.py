@@ -119,6 +119,24 @@ def review_category_join(spark: SparkSession, tables: str) -> DataFrame:
     return review_categories(read_reviews(spark, tables), read_businesses(spark, tables))
 
 
+def review_category_ids(reviews: DataFrame, bridge: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Reviews joined to the bridge table, then to the dictionary: one row per review and category.
+
+    Both joins go through ``join_dimension``: a small side is broadcast, a
+    large one is salted on hot keys (a business with many reviews, a label
+    with many businesses).
+    """
+    with_ids = join_dimension(reviews.select("review_id", "business_id", "stars"), bridge, "business_id",
+                              max_broadcast_rows=MAX_BROADCAST_LABELS)
+    named = join_dimension(with_ids, dictionary, "category_id", max_broadcast_rows=MAX_BROADCAST_LABELS)
+    return named.select("review_id", "business_id", "category_id", "category", "stars")
+
+
+def review_category_ids_query(spark: SparkSession, tables: str) -> DataFrame:
+    dictionary, bridge = category_tables_job(spark, table_path(tables, "businesses"), _database(spark))
+    return review_category_ids(read_reviews(spark, tables), spark.table(bridge), spark.table(dictionary))
+
+
 def category_stars(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Reviews and mean stars per category.
 
@@ -216,3 +234,9 @@ WORD_COUNT_SQL = """
 SELECT word, count(*) AS count
 FROM (SELECT unnest(string_split(text, ' ')) AS word FROM reviews WHERE text IS NOT NULL)
 GROUP BY word"""
+
+REVIEW_CATEGORY_IDS_SQL = _LABELS + """,
+dictionary AS (SELECT row_number() OVER (ORDER BY category) AS category_id, category
+               FROM (SELECT DISTINCT category FROM labels))
+SELECT r.review_id, r.business_id, CAST(d.category_id AS INTEGER) AS category_id, d.category, r.stars
+FROM reviews r JOIN labels l USING (business_id) JOIN dictionary d USING (category)"""

@@ -42,13 +42,14 @@ EDIT_SCHEMA = T.StructType([
 DEFAULT_COUNTRY = "United States"
 
 
-def read_edits(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+def read_edits(spark: SparkSession, path: str, fmt: str = "json", schema: T.StructType | None = None) -> DataFrame:
     """Edit events in their usual field order.
 
-    JSON lines are read with the schema inferred (types come from the data);
-    a field absent from every line is added as NULL of its usual type.
+    JSON lines are read with the schema inferred (types come from the data;
+    inference is a full extra pass, which ``schema=EDIT_SCHEMA`` skips); a
+    field absent from every line is added as NULL of its usual type.
     """
-    df = read_json(spark, path) if fmt == "json" else read_parquet(spark, path)
+    df = read_json(spark, path, schema=schema) if fmt == "json" else read_parquet(spark, path)
     cols = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
             for f in EDIT_SCHEMA.fields]
     extra = [c for c in df.columns if c not in EDIT_SCHEMA.fieldNames()]
@@ -60,10 +61,10 @@ def kept_edit(country: str) -> Column:
     return F.coalesce((F.col("isRobot") == F.lit(False)) & (F.col("countryName") == F.lit(country)), F.lit(False))
 
 
-def filter_edits_job(spark: SparkSession, source: str, target: str,
-                     country: str = DEFAULT_COUNTRY, fmt: str = "json") -> dict[str, int]:
+def filter_edits_job(spark: SparkSession, source: str, target: str, country: str = DEFAULT_COUNTRY,
+                     fmt: str = "json", schema: T.StructType | None = None) -> dict[str, int]:
     """Write the kept edits of ``country`` as Parquet, overwriting ``target``; report counts."""
-    edits = read_edits(spark, source, fmt)
+    edits = read_edits(spark, source, fmt, schema)
     write_parquet(edits.where(kept_edit(country)), target)
     report = {"input_rows": edits.count(), "kept_rows": spark.read.parquet(target).count()}
     log.info("filtered edits: %s", report)

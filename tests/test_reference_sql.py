@@ -13,6 +13,7 @@ CASES = [
     (reviews.review_calendar_query, reviews.REVIEW_CALENDAR_SQL),
     (reviews.business_flatten, reviews.BUSINESS_FLATTEN_SQL),
     (reviews.review_category_join, reviews.REVIEW_CATEGORY_JOIN_SQL),
+    (reviews.review_category_ids_query, reviews.REVIEW_CATEGORY_IDS_SQL),
     (reviews.category_review_stars, reviews.CATEGORY_REVIEW_STARS_SQL),
     (reviews.review_monthly_business_stars, reviews.MONTHLY_BUSINESS_STARS_SQL),
     (reviews.review_top_businesses, reviews.TOP_BUSINESSES_SQL),
