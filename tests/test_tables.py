@@ -73,3 +73,18 @@ def test_update_and_delete_treat_null_predicate_as_false(spark):
     updated = tbl.update_where(df, F.col("k") > 1, {"v": F.concat(F.col("v"), F.lit("!")), "k": F.col("k") * 10})
     assert sorted(tuple(r) for r in updated.collect() if r["k"] is not None) == [(1, "a"), (30, "c!")]
     assert tbl.delete_where(df, F.col("k") > 1).count() == 2
+
+
+def test_retail_table_definitions_read_back(spark, tables):
+    from larkspur.sources.files import read_parquet, table_path
+    rows = retail.retail_table_create(spark, tables).collect()
+    by_table: dict = {}
+    for r in rows:
+        by_table.setdefault(r["table_name"], []).append(r)
+    assert set(by_table) == {"customers", "products", "order_items"}
+    assert [r["column_name"] for r in by_table["customers"]] == retail.CUSTOMERS.column_names
+    assert {r["table_comment"] for r in by_table["order_items"]} == {retail.ORDER_ITEMS.comment}
+    email = next(r for r in by_table["customers"] if r["column_name"] == "email_address")
+    assert email["column_comment"] == "Contact e-mail address of the customer"
+    for name, source in (("customers", "shoppers"), ("products", "products"), ("order_items", "order_items")):
+        assert {r["rows"] for r in by_table[name]} == {read_parquet(spark, table_path(tables, source)).count()}
