@@ -14,12 +14,14 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     A stateful query keeps the shuffle partition count it started with (it is
     stored in the checkpoint), and every micro-batch runs one state-store task
     per partition; the count should follow the state's size, not a batch
-    default. The child session shares the cluster but not the caller's
-    settings, so setting it changes nothing for other jobs.
+    default. The child session inherits the caller's SQL settings (time zone,
+    state store provider, ...) and shares the cluster, so setting the count
+    changes nothing for other jobs.
     """
     child = spark.newSession()
-    for key in ("spark.sql.session.timeZone", "spark.sql.adaptive.enabled"):
-        child.conf.set(key, spark.conf.get(key))
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and child.conf.isModifiable(key):
+            child.conf.set(key, value)
     child.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
     return child
 
