@@ -19,6 +19,8 @@ from larkspur.session import build_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SMALL = os.path.join(DATA_ROOT, "sf0.001")
+# A small copy of the tables with NULLs, repeated rows and repeated keys.
+ODD = os.path.join(DATA_ROOT, "odd")
 
 
 @pytest.fixture(scope="session")
@@ -39,16 +41,21 @@ def tables() -> str:
     return SMALL
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duckdb_over(folder: str):
+    """A DuckDB connection with one view per table of ``folder``."""
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for path in sorted(glob.glob(os.path.join(SMALL, "*.parquet"))):
+    for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck():
+    return duckdb_over(SMALL)
+
+
 @pytest.fixture()
 def workdir() -> str:
     return tempfile.mkdtemp(prefix="larkspur-case-")

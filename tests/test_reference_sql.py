@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from larkspur.plans import bank, flights, fx, products, retail, reviews, sensors, taxi, wiki
-from tests.conftest import assert_same_as_sql
+from tests.conftest import ODD, assert_same_as_sql, duckdb_over
 
 CASES = [
     (reviews.business_category_dictionary, reviews.CATEGORY_DICTIONARY_SQL),
@@ -67,11 +67,24 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("query,sql", CASES, ids=[f"{q.__module__.split('.')[-1]}.{q.__name__}" for q, _ in CASES])
+@pytest.fixture(scope="module")
+def odd_duck():
+    return duckdb_over(ODD)
+
+
+IDS = [f"{q.__module__.split('.')[-1]}.{q.__name__}" for q, _ in CASES]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=IDS)
 def test_query_matches_reference_sql(spark, duck, tables, query, sql):
     assert_same_as_sql(query(spark, tables), duck, sql)
 
 
+@pytest.mark.parametrize("query,sql", CASES, ids=IDS)
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_duck, query, sql):
+    assert_same_as_sql(query(spark, ODD), odd_duck, sql)
+
+
 def test_capped_files_hold_at_most_max_rows(spark, duck, tables):
     df = flights.flight_capped_files(spark, tables, max_rows=50)
     assert_same_as_sql(df, duck, flights.YEAR_LAYOUT_SQL)
