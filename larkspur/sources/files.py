@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -71,13 +70,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool =
 
 
 def cluster_by(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Range-partition on ``by`` plus a hash of the whole row before a partitioned write.
-
-    Each task then holds a contiguous run of partition values, so a write
-    makes about one file per partition value rather than one per value in
-    every task, while a value holding many rows still spans several tasks.
+    """Group rows by ``by`` before a partitioned write, splitting oversized groups.
+
+    The ``rebalance`` hint shuffles on the partition columns in one pass (no
+    sampling pass over the input); adaptive execution then splits partitions
+    above the advisory size, so a value holding a large share of the rows is
+    written by several tasks, and merges small ones. A write thus makes about
+    one file per partition value and split, rather than one per value in
+    every input task.
     """
-    return df.repartitionByRange(*by, F.xxhash64(*df.columns))
+    return df.hint("rebalance", *by)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
@@ -87,12 +89,12 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
 
     ``layout`` shuffles before a partitioned write: ``"hash"`` sends each
     partition value to one task (one file per value; use it when a value's
-    size is bounded, e.g. a calendar month of daily rates), ``"range"``
-    clusters with :func:`cluster_by` for values of any size.
+    size is bounded, e.g. a calendar month of daily rates), ``"balanced"``
+    groups with :func:`cluster_by` for values of any size.
     """
     if partition_by and layout == "hash":
         df = df.repartition(*partition_by)
-    elif partition_by and layout == "range":
+    elif partition_by and layout == "balanced":
         df = cluster_by(df, partition_by)
     writer = df.write.mode(mode)
     if partition_by:
@@ -109,11 +111,9 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "c
 
     ``tasks`` redistributes rows round-robin into exactly that many write
     tasks, so no directory receives more than ``tasks`` files. Otherwise rows
-    are range-partitioned on ``by`` plus a hash of the whole row: each task
-    then writes a contiguous run of directories (about one file per directory
-    and task boundary, instead of one per directory in every task), and a
-    value holding a large share of the rows is still spread over several
-    tasks. ``max_rows`` caps the rows in any one file.
+    are grouped by ``by`` with :func:`cluster_by` (about one file per
+    directory, large directories split over several tasks). ``max_rows``
+    caps the rows in any one file.
     """
     df = df.repartition(int(tasks)) if tasks else cluster_by(df, by)
     if fmt == "csv":
