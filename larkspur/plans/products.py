@@ -96,8 +96,8 @@ def rating_summary(products: DataFrame) -> DataFrame:
 def shred_job(spark: SparkSession, source: str, database: str, buckets: int = 8) -> tuple[str, str]:
     """Save the detail and rating tables, both bucketed by product id.
 
-    Bucketing both tables the same way lets the report's join read them
-    without a shuffle.
+    Bucketing lets later per-product aggregations and joins of the two
+    tables read them without a shuffle.
     """
     products = read_parquet(spark, source)
     detail_table, rating_table = f"{database}.product_details", f"{database}.product_ratings"
@@ -107,8 +107,18 @@ def shred_job(spark: SparkSession, source: str, database: str, buckets: int = 8)
 
 
 def ratings_report(detail: DataFrame, rating: DataFrame) -> DataFrame:
-    """Every rating with its product's details; products without ratings once, with NULLs."""
-    return detail.join(rating, "product_id", "left").select(*DETAIL_COLUMNS, "rating", "review")
+    """Every rating with its product's details; products without ratings once, with NULLs.
+
+    This is ``detail LEFT JOIN rating``, computed as two parts that stay
+    balanced when one product holds most ratings: ratings joined to their
+    product's single detail row (broadcast, or salted on hot products), plus
+    the products no rating mentions (an anti join on distinct product ids).
+    """
+    rated = join_dimension(rating, detail, "product_id", max_broadcast_rows=MAX_BROADCAST_PRODUCTS)
+    unrated = (detail.join(rating.select("product_id").distinct(), "product_id", "left_anti")
+               .withColumns({"rating": F.lit(None).cast("int"), "review": F.lit(None).cast("string")}))
+    columns = [*DETAIL_COLUMNS, "rating", "review"]
+    return rated.select(*columns).unionByName(unrated.select(*columns))
 
 
 def _database(spark: SparkSession) -> str:
