@@ -24,8 +24,11 @@ WHERE total_amount > :min_total AND passenger_count > :min_riders
 def shared_trips(df: DataFrame, min_total: float = 1, min_riders: int = 2) -> DataFrame:
     """Trips above ``min_total`` dollars with more than ``min_riders`` passengers (SQL)."""
     view = unique_name("trips")
-    return run_sql(df.sparkSession, SHARED_TRIPS_QUERY.format(view=view),
-                   {"min_total": min_total, "min_riders": min_riders}, **{view: df})
+    trips = run_sql(df.sparkSession, SHARED_TRIPS_QUERY.format(view=view),
+                    {"min_total": min_total, "min_riders": min_riders}, **{view: df})
+    # The result is already analysed, so the one-off view can go.
+    df.sparkSession.catalog.dropTempView(view)
+    return trips
 
 
 def shared_trips_job(spark: SparkSession, source: str, target: str,
