@@ -98,8 +98,13 @@ def temp_view(df: DataFrame, prefix: str = "view") -> str:
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True if ``df`` has at most ``rows`` rows; scans no further than ``rows + 1``."""
-    return df.limit(rows + 1).count() <= rows
+    """True if ``df`` has at most ``rows`` rows.
+
+    A plain count: partial counts combine map-side and a Parquet scan can
+    answer it from file footers. (``limit(n).count()`` would instead move up
+    to ``n`` rows from every partition into a single task.)
+    """
+    return df.count() <= rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
