@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 A dimension proven small is broadcast, so no key can skew a shuffle. A larger
-dimension is joined on (key, salt): keys that a sample of the fact side shows
-to be hot get their fact rows spread over ``buckets`` salts and their few
+dimension is joined on (key, salt): keys holding a large share of the fact
+side get their fact rows spread over ``buckets`` salts and their few
 dimension rows replicated once per salt; every other key keeps salt 0, so
 only hot keys pay for replication.
 """
@@ -19,21 +19,16 @@ from larkspur.operators.relational import DEFAULT_BROADCAST_ROWS, has_at_most
 _SALT = "_salt"
 
 
-def hot_keys(fact: DataFrame, key: str, share: float = 0.01, fraction: float = 0.01,
-             seed: int = 17) -> list:
-    """Keys holding at least ``share`` of a sample of ``fact``.
+def hot_keys(fact: DataFrame, key: str, share: float = 0.01) -> list:
+    """Keys that may hold at least ``share`` of the rows of ``fact``.
 
-    At most ``1 / share`` keys can qualify, so the list is bounded whatever
-    the table's size; only the key column is read.
+    One pass over the key column with Spark's frequent-items sketch: every
+    key above the share is returned, at most ``1 / share`` keys come back
+    whatever the table's size, and an occasional false positive is merely
+    salted without need.
     """
-    sample = fact.select(key).sample(fraction=fraction, seed=seed)
-    total = sample.count()
-    if total == 0:
-        return []
-    limit = int(1 / share)
-    counts = (sample.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") >= share * total).orderBy(F.col("n").desc()).limit(limit))
-    return [r[key] for r in counts.collect()]
+    items = fact.select(key).stat.freqItems([key], support=share).first()[0]
+    return [k for k in items if k is not None]
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",

@@ -34,7 +34,8 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     # Made-up facts where key 1 holds half of all rows.
     facts = spark.createDataFrame([(1 if i % 2 else i, i) for i in range(2000)], "k int, v int")
     dim = spark.createDataFrame([(k, f"name{k}") for k in range(0, 2000, 7)] + [(1, "one"), (1, "uno")], "k int, name string")
-    assert 1 in hot_keys(facts, "k", share=0.2, fraction=0.5)
+    assert 1 in hot_keys(facts, "k", share=0.2)
+    assert len(hot_keys(facts, "k", share=0.2)) <= 5
     for how in ("inner", "left"):
         salted = salted_join(facts, dim, "k", how, hot=[1], buckets=8)
         plain = facts.join(dim, "k", how)
