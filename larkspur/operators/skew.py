@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larkspur.operators.relational import DEFAULT_BROADCAST_ROWS, has_at_most
 
@@ -38,7 +39,9 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     if not hot:
         return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)
-    spread = F.pmod(F.xxhash64(*fact.columns), F.lit(buckets))
+    # A row's salt comes from a hash of its columns (maps cannot be hashed).
+    hashable = [f.name for f in fact.schema.fields if not isinstance(f.dataType, T.MapType)]
+    spread = F.pmod(F.xxhash64(*hashable), F.lit(buckets))
     salted_fact = fact.withColumn(_SALT, F.when(is_hot, spread).otherwise(F.lit(0)).cast("int"))
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_dim = dim.withColumn(_SALT, F.explode(salts))

@@ -40,3 +40,12 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
         salted = salted_join(facts, dim, "k", how, hot=[1], buckets=8)
         plain = facts.join(dim, "k", how)
         assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_salted_join_with_a_map_column(spark):
+    from pyspark.sql import functions as F
+
+    from larkspur.operators.skew import salted_join
+    facts = spark.range(200).select((F.col("id") % 2).alias("k"), F.create_map(F.lit("a"), F.col("id")).alias("m"))
+    dim = spark.createDataFrame([(0, "even"), (1, "odd")], "k long, name string")
+    assert salted_join(facts, dim, "k", hot=[1], buckets=4).count() == 200
