@@ -12,6 +12,7 @@ from larkspur.functions.dates import (
     month_name,
     normalize_day_month_year,
     parse_timestamp_text,
+    partition_keys,
     utc_text,
     weekday_name,
 )
@@ -28,6 +29,6 @@ from larkspur.functions.text import (
 __all__ = [
     "MONTH_NAMES", "after", "before", "blank_to_null", "concat_text", "date_parts",
     "decimal_number", "exact_mean", "floor_time", "month_name", "normalize_day_month_year",
-    "parse_timestamp_text", "split_list", "trim_space", "utc_text", "weekday_name",
+    "parse_timestamp_text", "partition_keys", "split_list", "trim_space", "utc_text", "weekday_name",
     "whole_number",
 ]

@@ -79,15 +79,25 @@ def pivot_series(df: DataFrame, index: str | Column, column: str, value: str,
 
 
 def run_sql(spark: SparkSession, text: str, args: Mapping[str, object] | None = None,
-            **views: DataFrame) -> DataFrame:
+            as_view: str | None = None, **views: DataFrame) -> DataFrame:
     """Run SQL over DataFrames registered under the given view names.
 
     ``args`` binds named parameters (``:name``) so values never get spliced
-    into the text.
+    into the text; ``as_view`` registers the result as a further view that
+    later statements can query (Catalyst inlines views, so filters still
+    reach the scans underneath).
     """
     for name, frame in views.items():
         frame.createOrReplaceTempView(name)
-    return spark.sql(text, args=dict(args) if args else None)
+    result = spark.sql(text, args=dict(args) if args else None)
+    if as_view:
+        result.createOrReplaceTempView(as_view)
+    return result
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast the named columns; a value that does not convert becomes NULL instead of failing."""
+    return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
 
 
 def temp_view(df: DataFrame, prefix: str = "view") -> str:

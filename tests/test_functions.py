@@ -90,3 +90,26 @@ def test_floor_time_and_utc_text_ignore_session_zone(spark):
 def test_weekday_name_is_full(spark):
     row = spark.createDataFrame([(dt.date(2021, 1, 1),)], "d date").select(weekday_name("d")).first()
     assert row[0] == "Friday"
+
+
+def test_partition_keys_are_utc_text(spark):
+    from larkspur.functions import partition_keys
+    df = spark.createDataFrame([("2019-01-05T23:30:00Z",)], "s string").select(F.col("s").cast("timestamp").alias("ts"))
+    row = df.select(*[c.alias(n) for n, c in partition_keys("ts").items()]).first()
+    assert (row["day"], row["year"], row["month"]) == ("2019-01-05", "2019", "01")
+
+
+def test_cast_columns_turns_bad_values_into_null(spark):
+    from larkspur.operators.relational import cast_columns
+    df = spark.createDataFrame([("12", "2018-01-05", "1.5"), ("x", "31-02-2018", "n/a")], "a string, d string, f string")
+    got = cast_columns(df, {"a": "int", "d": "date", "f": "float"}).collect()
+    assert got[0]["a"] == 12 and str(got[0]["d"]) == "2018-01-05" and got[0]["f"] == 1.5
+    assert (got[1]["a"], got[1]["d"], got[1]["f"]) == (None, None, None)
+
+
+def test_sql_over_a_view_of_a_view(spark):
+    from larkspur.operators.relational import run_sql
+    trips = spark.createDataFrame([(1, 3.0, 10.0), (2, 1.0, 5.0), (1, 4.0, 0.5)], "vendor int, riders double, total double")
+    run_sql(spark, "SELECT * FROM trips_v WHERE riders > :n", {"n": 2}, as_view="shared_v", trips_v=trips)
+    out = run_sql(spark, "SELECT vendor, count(*) AS n FROM shared_v WHERE total > 1 GROUP BY vendor")
+    assert [tuple(r) for r in out.collect()] == [(1, 1)]
