@@ -59,3 +59,41 @@ def test_filters_and_columns_reach_the_scan(spark, tables):
     assert "PushedFilters: [IsNotNull(total_amount), IsNotNull(passenger_count), GreaterThan(total_amount" in plan
     assert "ReadSchema: struct<VendorID:bigint,tpep_pickup_datetime:timestamp_ntz,passenger_count:double,total_amount" in plan
     assert "fare_amount" not in plan
+
+
+def test_partitioned_write_splits_a_hot_directory(spark, workdir):
+    from pyspark.sql import functions as F
+
+    from larkspur.sources.files import write_partitioned
+    # Made-up rows where one Year value holds 90% of the table.
+    rows = spark.range(40_000).select(
+        F.when(F.col("id") % 10 == 0, F.lit("2015")).otherwise(F.lit("2016")).alias("Year"),
+        F.col("id").cast("string").alias("id"), F.repeat(F.lit("x"), 40).alias("pad"))
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        write_partitioned(rows, f"{workdir}/hot", by=["Year"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    assert len(glob.glob(f"{workdir}/hot/Year=2016/part-*")) > 1
+    assert spark.read.option("header", True).csv(f"{workdir}/hot").count() == 40_000
+
+
+def test_salted_join_spreads_a_hot_key_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from larkspur.operators.skew import salted_join
+    # Made-up facts: every row has the same key.
+    facts = spark.range(4_000).select(F.lit(7).alias("k"), "id")
+    dim = spark.createDataFrame([(7, "seven")], "k int, name string")
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = salted_join(facts, dim, "k", hot=[7], buckets=8)
+        tasks = joined.select(F.spark_partition_id().alias("p")).distinct().count()
+        assert joined.count() == 4_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert tasks > 1
