@@ -97,3 +97,10 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", previous)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert tasks > 1
+
+
+def test_reviews_are_reduced_per_business_before_the_label_join(spark, tables):
+    from larkspur.plans import reviews
+    plan = reviews.category_review_stars(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    join_at = plan.index("Join")
+    assert "functions=[partial_count(1), partial_sum(stars)]" in plan[join_at:]
