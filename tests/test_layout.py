@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import re
 
 from larkspur.plans import flights
 from larkspur.sources.files import read_parquet, table_path
@@ -103,4 +104,5 @@ def test_reviews_are_reduced_per_business_before_the_label_join(spark, tables):
     from larkspur.plans import reviews
     plan = reviews.category_review_stars(spark, tables)._jdf.queryExecution().executedPlan().toString()
     join_at = plan.index("Join")
-    assert "functions=[partial_count(1), partial_sum(stars)]" in plan[join_at:]
+    assert re.search(r"keys=\[business_id#\d+\], functions=\[partial_count\(1\), partial_sum\(stars#\d+\)\]",
+                     plan[join_at:])
