@@ -40,9 +40,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "errorifexists",
     writer.mode(mode).save()
 
 
-def execute_statement(spark: SparkSession, url: str, sql: str, params: list | tuple = (),
-                      properties: dict[str, str] | None = None) -> int:
-    """Run one DML statement on the driver (e.g. a ``DELETE`` before a replayed batch)."""
+def _connect(spark: SparkSession, url: str, properties: dict[str, str] | None):
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in (properties or {}).items():
@@ -50,7 +48,27 @@ def execute_statement(spark: SparkSession, url: str, sql: str, params: list | tu
             props.setProperty(k, str(v))
     if properties and "driver" in properties:
         jvm.java.lang.Class.forName(properties["driver"])
-    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    return jvm.java.sql.DriverManager.getConnection(url, props)
+
+
+def table_exists(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> bool:
+    """True if the database has ``table`` (as written, or upper-cased as unquoted names are stored)."""
+    conn = _connect(spark, url, properties)
+    try:
+        meta = conn.getMetaData()
+        schema, _, name = table.rpartition(".")
+        for candidate in {name, name.upper(), name.lower()}:
+            if meta.getTables(None, schema.upper() or None, candidate, None).next():
+                return True
+        return False
+    finally:
+        conn.close()
+
+
+def execute_statement(spark: SparkSession, url: str, sql: str, params: list | tuple = (),
+                      properties: dict[str, str] | None = None) -> int:
+    """Run one DML statement on the driver (e.g. a ``DELETE`` before a replayed batch)."""
+    conn = _connect(spark, url, properties)
     try:
         stmt = conn.prepareStatement(sql)
         for i, p in enumerate(params, start=1):
