@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,11 +160,16 @@ def read_order_items(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def delete_unshipped_job(spark: SparkSession, table: str, snapshot: str) -> dict[str, int]:
-    """Remove lines without a shipment from a saved table by writing a new snapshot and switching to it."""
-    current = spark.table(table)
-    before = current.count()
+    """Remove lines without a shipment from a saved table by writing a new snapshot and switching to it.
+
+    The row counts before and after are observed during the rewrite itself.
+    """
+    counts = Observation("delete_counts")
+    current = spark.table(table).observe(
+        counts, F.count(F.lit(1)).alias("rows_before"),
+        F.count_if(F.col("shipment_id").isNotNull()).alias("rows_after"))
     tbl.replace_table_rows(spark, table, tbl.delete_where(current, F.col("shipment_id").isNull()), snapshot)
-    report = {"rows_before": before, "rows_after": spark.table(table).count()}
+    report = {k: int(v) for k, v in counts.get.items()}
     log.info("delete unshipped: %s", report)
     return report
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,10 +63,17 @@ def kept_edit(country: str) -> Column:
 
 def filter_edits_job(spark: SparkSession, source: str, target: str, country: str = DEFAULT_COUNTRY,
                      fmt: str = "json", schema: T.StructType | None = None) -> dict[str, int]:
-    """Write the kept edits of ``country`` as Parquet, overwriting ``target``; report counts."""
+    """Write the kept edits of ``country`` as Parquet, overwriting ``target``; report counts.
+
+    Both counts are observed while the write runs, so reporting them costs no
+    extra pass over the input.
+    """
     edits = read_edits(spark, source, fmt, schema)
-    write_parquet(edits.where(kept_edit(country)), target)
-    report = {"input_rows": edits.count(), "kept_rows": spark.read.parquet(target).count()}
+    counts = Observation("edit_counts")
+    observed = edits.observe(counts, F.count(F.lit(1)).alias("input_rows"),
+                             F.count_if(kept_edit(country)).alias("kept_rows"))
+    write_parquet(observed.where(kept_edit(country)), target)
+    report = {k: int(v) for k, v in counts.get.items()}
     log.info("filtered edits: %s", report)
     return report
 
