@@ -88,3 +88,18 @@ def test_retail_table_definitions_read_back(spark, tables):
     assert email["column_comment"] == "Contact e-mail address of the customer"
     for name, source in (("customers", "shoppers"), ("products", "products"), ("order_items", "order_items")):
         assert {r["rows"] for r in by_table[name]} == {read_parquet(spark, table_path(tables, source)).count()}
+
+
+def test_job_reports_match_counts(spark, duck, tables, workdir):
+    from larkspur.plans import products, wiki
+    from larkspur.sources.files import table_path
+    report = wiki.filter_edits_job(spark, table_path(tables, "wiki_edits"), f"{workdir}/kept", fmt="parquet")
+    total, kept = duck.sql(
+        "SELECT count(*), count(*) FILTER (WHERE isRobot = false AND countryName = 'United States') FROM wiki_edits"
+    ).fetchone()
+    assert report == {"input_rows": total, "kept_rows": kept}
+    name = unique_name("items")
+    tbl.create_table_as(spark.read.parquet(table_path(tables, "order_items")), name, location=f"{workdir}/v1")
+    report = products.delete_unshipped_job(spark, name, f"{workdir}/v2")
+    before, after = duck.sql("SELECT count(*), count(shipment_id) FROM order_items").fetchone()
+    assert report == {"rows_before": before, "rows_after": after} and spark.table(name).count() == after
