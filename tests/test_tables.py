@@ -96,10 +96,10 @@ def test_job_reports_match_counts(spark, duck, tables, workdir):
     report = wiki.filter_edits_job(spark, table_path(tables, "wiki_edits"), f"{workdir}/kept", fmt="parquet")
     total, kept = duck.sql(
         "SELECT count(*), count(*) FILTER (WHERE isRobot = false AND countryName = 'United States') FROM wiki_edits"
-    ).fetchone()
+    ).fetchall()[0]
     assert report == {"input_rows": total, "kept_rows": kept}
     name = unique_name("items")
     tbl.create_table_as(spark.read.parquet(table_path(tables, "order_items")), name, location=f"{workdir}/v1")
     report = products.delete_unshipped_job(spark, name, f"{workdir}/v2")
-    before, after = duck.sql("SELECT count(*), count(shipment_id) FROM order_items").fetchone()
+    before, after = duck.sql("SELECT count(*), count(shipment_id) FROM order_items").fetchall()[0]
     assert report == {"rows_before": before, "rows_after": after} and spark.table(name).count() == after
