@@ -92,9 +92,9 @@ class SpanHash:
         return mix((self.sums[width : width + n] - self.sums[:n]) * SpanHash._down[:n])
 
 
-def words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every run without white space, and how many each text has before it (with the total last)."""
-    inside = ~SPACES[data]
+def words(data: np.ndarray, starts: np.ndarray, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run without ``gaps`` (white space), and how many each text has before it (with the total last)."""
+    inside = ~gaps[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     edges = starts[:-1][starts[:-1] < len(data)]
