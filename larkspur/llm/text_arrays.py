@@ -27,11 +27,11 @@ FOLDED = EXACT.copy()
 FOLDED[65:91] = EXACT[97:123]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, cut so that a slice holds about SLICE_BYTES of text."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, cut so that a slice holds about ``size`` bytes of text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        group = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:], strict=False):
             if end > start:
