@@ -3,10 +3,12 @@
 A text is its words in lower case, each followed by a space, and an end mark.
 A prefix code turns each byte into a few yes-or-no choices. For each choice,
 several predictors look up how it went in the corpus after the same last bytes
-(one, two, three, four or six of them, hashed). A logistic mixer weighs their
+(two, three, four or six of them, hashed). A logistic mixer weighs their
 answers. Its weights depend on a gate, the place in the word, and follow the
 text as it is read: after every few bytes they move towards what would have
-predicted those better. The choices' chances multiply to that of the text.
+predicted those better. The choices' chances multiply to that of the word. It
+counts as far as words are new at all, which the words seen only once tell;
+for the rest the word's share in the corpus counts.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from larkspur.llm.text_arrays import FOLDED, SpanHash, slices, text_bytes, words
 from larkspur.session import scratch_path
 
 #: Preceding bytes that each predictor sees, and the hashed contexts that it counts.
-ORDERS, CONTEXTS = (1, 2, 3, 4, 6), 1 << 20
+ORDERS, CONTEXTS = (2, 3, 4, 6), 1 << 20
 #: Bytes after which the mixer's weights move, bytes after which they start afresh, and how far they move.
 STEP, SPAN, RATE = 16, 4096, 0.004
 #: Places in a word that have weights of their own.
@@ -32,14 +34,17 @@ GATES = 4
 #: Words whose counts every task holds; counts of all others are joined.
 HELD_WORDS = 1 << 20
 
+#: Answers of either kind that every context is taken to have had.
+PRIOR = 0.3
+
 SLICE = 1 << 19
 END, SPACE = 10, 32
 #: Bytes from the most to the least common in ordinary text; all others follow in order.
 COMMON = b" etaoinshrdlucmwfgypbvk,.\n\xc3jxqz'-\"0123456789"
 
 
-def _prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte where its choices start and how many it has; the tree node and the answer of each choice."""
+def _prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each byte where its choices start and how many it has; for each choice its tree node, hashed, with the answer as lowest bit."""
     order = [*COMMON, *(b for b in range(256) if b not in COMMON)]
     heap = [(1 / (rank + 2) ** 1.5, byte, byte) for rank, byte in enumerate(order)]
     heapq.heapify(heap)
@@ -60,10 +65,10 @@ def _prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         sizes.append(len(path))
         nodes += [n for n, _ in reversed(path)]
         answers += [a for _, a in reversed(path)]
-    return np.array(starts), np.array(sizes), np.array(nodes, np.uint32), np.array(answers, np.bool_)
+    return np.array(starts), np.array(sizes), np.array(nodes, np.uint32) * np.uint32(0x9E3779B2) | np.array(answers, np.uint32)
 
 
-_START, _SIZE, _NODE, _ANSWER = _prefix_code()
+_START, _SIZE, _CHOICE = _prefix_code()
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -79,60 +84,84 @@ def plain_bytes(data: np.ndarray, starts: np.ndarray, begin: np.ndarray, end: np
     return np.insert(joined, texts[1:], END), texts + np.arange(len(texts))
 
 
-def choices(joined: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Every choice of the code in turn: how many each byte has, the answers, and the context slot for each predictor."""
-    sizes = _SIZE[joined]
-    first = np.cumsum(sizes) - sizes
-    place = np.repeat(_START[joined] - first, sizes) + np.arange(sizes.sum())
-    node = _NODE[place] * np.uint32(0x9E3779B1)
-    slots, seen = [], np.zeros(len(joined), np.uint32)
-    fresh = np.minimum(np.arange(len(joined)) - np.repeat(starts[:-1], np.diff(starts)), max(ORDERS))
+def contexts(joined: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """For each predictor a hash of the bytes it sees before each byte; end marks stand in before a text."""
+    found, seen = [], np.zeros(len(joined), np.uint32)
+    heads = starts[:-1]
     for back in range(1, max(ORDERS) + 1):
         byte = np.full(len(joined), END, np.uint32)
         byte[back:] = joined[:-back]
-        byte[fresh < back] = END
+        for i in range(back):  # the first bytes of a text have fewer before them
+            byte[np.minimum(heads + i, starts[1:] - 1)] = END
         seen = (seen + byte + np.uint32(1)) * np.uint32(0x85EBCA6B)
         seen ^= seen >> np.uint32(15)
         if back in ORDERS:
-            mixed = (np.repeat(seen, sizes) ^ node) * np.uint32(0xC2B2AE35)
-            slots.append(mixed >> np.uint32(32 - CONTEXTS.bit_length() + 1))
-    return sizes, _ANSWER[place], slots
+            found.append(seen)
+    return found
 
 
-def mix_scores(joined: np.ndarray, starts: np.ndarray, predictors: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each text's chance. ``predictors``: a logit for each order and slot."""
+def choices(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many choices each byte has, and every choice in turn."""
+    sizes = _SIZE[joined]
+    place = np.repeat(_START[joined] - np.cumsum(sizes) + sizes, sizes)
+    place += np.arange(len(place))
+    return sizes, _CHOICE[place]
+
+
+def slots(context: np.ndarray, sizes: np.ndarray, choice: np.ndarray) -> np.ndarray:
+    """Where a predictor keeps each choice's record."""
+    slot = np.repeat(context, sizes)
+    slot ^= choice | np.uint32(1)
+    slot *= np.uint32(0xC2B2AE35)
+    slot >>= np.uint32(33 - CONTEXTS.bit_length())
+    return slot
+
+
+def mix_chances(joined: np.ndarray, starts: np.ndarray, predictors: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each byte's chance. ``predictors``: a logit for each order and slot."""
+    if not len(joined):
+        return np.empty(0)
     texts = np.diff(starts)
-    text = np.repeat(np.arange(len(texts)), texts)
-    inside = np.arange(len(joined)) - starts[text]
-    # The spans of all texts are read side by side, a step of each at a time.
+    at = np.arange(len(joined))
+    inside = at - np.repeat(starts[:-1], texts)
     spans = -(-texts // SPAN)
-    lane = np.repeat(np.cumsum(spans) - spans, texts) + inside // SPAN
-    turn = inside % SPAN // STEP
+    lanes = int(spans.sum()) * GATES
     word_start = np.concatenate([[True], joined[:-1] <= SPACE])
-    place = np.arange(len(joined)) - np.maximum.accumulate(np.where(word_start, np.arange(len(joined)), 0))
-    sizes, answers, slots = choices(joined, starts)
-    group = np.repeat((lane * GATES + np.minimum(place, GATES - 1)).astype(np.int32), sizes)
-    order = np.argsort(turn.astype(np.uint16), kind="stable")
-    ends = np.cumsum(sizes)
-    by_turn = np.repeat((ends - sizes)[order] - np.cumsum(sizes[order]) + sizes[order], sizes[order]) + np.arange(len(answers))
-    answers, group = answers[by_turn], group[by_turn]
-    logits = np.stack([table[slot[by_turn]] for table, slot in zip(predictors, slots, strict=True)])
-    cuts = np.concatenate([[0], np.cumsum(np.bincount(turn, sizes).astype(np.int64))])
-    weights = np.tile(np.array(START_WEIGHTS, np.float32)[:, None], (1, int(spans.sum()) * GATES))
-    sign, chance = np.where(answers, np.float32(1), np.float32(-1)), np.empty(len(answers), np.float32)
-    for a, b in zip(cuts, cuts[1:], strict=False):
-        x, own = logits[:, a:b], group[a:b]
-        total = np.einsum("ij,ij->j", x, weights[:, own]) * sign[a:b]
-        wrong = 1 / (1 + np.exp(total))
-        chance[a:b] = -np.log1p(-np.minimum(wrong, np.float32(0.9999999)))
-        error = wrong * sign[a:b] * np.float32(RATE)
-        for k in range(len(x)):
-            weights[k] += np.bincount(own, x[k] * error, weights.shape[1]).astype(np.float32)
-    return -np.bincount(np.repeat(text[order], sizes[order]), chance, len(texts))
+    gate = np.minimum(at - np.maximum.accumulate(np.where(word_start, at, 0)), GATES - 1)
+    # The spans of all texts are read side by side, a step of each at a time, and in it one gate after the other.
+    lane = (np.repeat(np.cumsum(spans) - spans, texts) + inside // SPAN) * GATES + gate
+    key = np.sort((inside % SPAN // STEP * lanes + lane) << 32 | at)
+    order = key & 0xFFFFFFFF
+    key >>= 32
+    sizes, choice = choices(joined[order])
+    first = np.cumsum(sizes) - sizes
+    sign = (choice & np.uint32(1)).astype(np.float32) * 2 - 1
+    logits = [table[slots(c[order], sizes, choice)] * sign for table, c in zip(predictors, contexts(joined, starts), strict=True)]
+    groups = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    group_first, group_lane = first[groups], key[groups] % lanes
+    group_size = np.diff(np.append(group_first, len(choice)))
+    turns = np.flatnonzero(np.concatenate([[True], np.diff(key[groups] // lanes) > 0, [True]]))
+    weights = [np.full(lanes, w, np.float32) for w in START_WEIGHTS]
+    odds = np.empty(len(choice), np.float32)
+    for a, b in zip(turns, turns[1:], strict=False):
+        begin, end, own = group_first[a], group_first[b - 1] + group_size[b - 1], group_lane[a:b]
+        against = odds[begin:end]
+        against[:] = 0
+        for weight, x in zip(weights, logits, strict=True):
+            against -= np.repeat(weight[own], group_size[a:b]) * x[begin:end]
+        np.exp(against, out=against)
+        against += 1
+        wrong = np.float32(RATE) - np.float32(RATE) / against
+        # The slope of the logarithm of the chance, summed over the step.
+        for weight, x in zip(weights, logits, strict=True):
+            weight[own] += np.add.reduceat(x[begin:end] * wrong, group_first[a:b] - begin)
+    chances = np.empty(len(joined))
+    chances[order] = -np.add.reduceat(np.log(odds, out=odds), first)
+    return chances
 
 
 #: Weights that a span begins with, by order.
-START_WEIGHTS = (0.0, 0.1, 0.25, 0.4, 0.4)
+START_WEIGHTS = (0.2, 0.2, 0.3, 0.4)
 
 
 def fit_predictors(docs: DataFrame) -> np.ndarray:
@@ -140,26 +169,26 @@ def fit_predictors(docs: DataFrame) -> np.ndarray:
     buckets = shuffle_width(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, len(ORDERS) * CONTEXTS), np.uint32)
+        totals = np.zeros((len(ORDERS), CONTEXTS, 2), np.uint32)
         for part in slices(batches, "text", SLICE):
             data, starts = text_bytes(part.column("text"))
-            _, answers, slots = choices(*plain_bytes(data, starts, *words(data, starts)))
-            for k, slot in enumerate(slots):
-                own = totals[:, k * CONTEXTS : (k + 1) * CONTEXTS]
-                own[0] += np.bincount(slot, minlength=CONTEXTS).astype(np.uint32)
-                own[1] += np.bincount(slot[answers], minlength=CONTEXTS).astype(np.uint32)
-        slot = np.flatnonzero(totals[0])
-        yield from pack(slot * buckets // totals.shape[1], {"slot": slot.astype(np.uint32), "seen": totals[0][slot], "yes": totals[1][slot]})
+            joined, starts = plain_bytes(data, starts, *words(data, starts))
+            sizes, choice = choices(joined)
+            for total, context in zip(totals, contexts(joined, starts), strict=True):
+                slot = slots(context, sizes, choice) << np.uint32(1) | choice & np.uint32(1)
+                total += np.bincount(slot, minlength=2 * CONTEXTS).reshape(-1, 2).astype(np.uint32)
+        no, yes = totals.reshape(-1, 2).T
+        slot = np.flatnonzero(no + yes)
+        yield from pack(slot * buckets // len(no), {"slot": slot.astype(np.uint32), "no": no[slot], "yes": yes[slot]})
 
     def add(table: pa.Table) -> pa.Table:
-        slot, seen, yes = (unpack(table, n, np.uint32) for n in ("slot", "seen", "yes"))
+        slot, no, yes = (unpack(table, n, np.uint32) for n in ("slot", "no", "yes"))
         found, which = np.unique(slot, return_inverse=True)
-        seen, yes = np.bincount(which, seen), np.bincount(which, yes)
-        logit = np.log((yes + 0.2) / (seen - yes + 0.2)).astype(np.float32)
+        logit = np.log((np.bincount(which, yes) + PRIOR) / (np.bincount(which, no) + PRIOR)).astype(np.float32)
         return pa.table({"slot": pa.array([found.tobytes()], pa.binary()), "logit": pa.array([logit.tobytes()], pa.binary())})
 
     model = np.zeros(len(ORDERS) * CONTEXTS, np.float32)
-    for row in by_bucket(docs.select("text").mapInArrow(count, packed_schema(["slot", "seen", "yes"])), buckets).applyInArrow(add, "slot binary, logit binary").toLocalIterator():
+    for row in by_bucket(docs.select("text").mapInArrow(count, packed_schema(["slot", "no", "yes"])), buckets).applyInArrow(add, "slot binary, logit binary").toLocalIterator():
         model[np.frombuffer(row["slot"], np.uint32)] = np.frombuffer(row["logit"], np.float32)
     return model.reshape(len(ORDERS), CONTEXTS)
 
@@ -204,7 +233,8 @@ def score_texts(docs: DataFrame, learned: DataFrame, id_column: str = "doc_id",
     place = scratch_path(spark, "word-counts")
     count_words(texts).write.parquet(place)
     counts = spark.read.parquet(place)
-    total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
+    total, distinct, once = (x or 0 for x in counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first())
+    new = (once + 1) / (total + 1)
     predictors = spark.sparkContext.broadcast(fit_predictors(texts))
 
     # The most frequent word of each slot is held by every task; the others are looked up by a join.
@@ -227,7 +257,11 @@ def score_texts(docs: DataFrame, learned: DataFrame, id_column: str = "doc_id",
             logs = np.bincount(text[here], np.log10(n_of[slot[here]] + 1.0), len(before) - 1)
             n_here = np.bincount(text[here], minlength=len(before) - 1)
             left = np.concatenate([[0], np.cumsum(~here)])[before].astype(np.int32)
-            scores = mix_scores(*plain_bytes(data, starts, begin, end, before - np.arange(len(before))), predictors.value) / np.log(10)
+            joined, marks = plain_bytes(data, starts, begin, end, before - np.arange(len(before)))
+            token = np.flatnonzero(np.concatenate([[True], joined[:-1] <= SPACE]))
+            spelled = np.exp(np.add.reduceat(mix_chances(joined, marks, predictors.value), token))
+            share = np.where(here, n_of[slot], 0) / max(total, 1)
+            scores = np.bincount(text, np.log10(np.maximum(new * spelled + (1 - new) * share, 1e-300)), len(before) - 1)
             yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(np.diff(before)), pa.array(n_here), pa.array(logs), pa.array(scores),
                                               pa.ListArray.from_arrays(pa.array(left), pa.array(word[~here]))], names=["doc", "n_tokens", "n_held", "logs", "score", "others"])
 
