@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -23,25 +23,38 @@ def packed_schema(names: Iterable[str]) -> str:
     return ", ".join(["bucket int", *(f"{n} binary" for n in names)])
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """First the lowest byte of every value, then the next: high bytes that stay the same compress to nothing."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
 def pack(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row for each bucket that occurs, holding its values of every column (nothing of a column without values)."""
+    """One row for each bucket that occurs, holding its values of every column in their order (nothing of an empty column)."""
     if not len(buckets):
         return
     order = np.argsort(buckets, kind="stable")
     found, starts = np.unique(buckets[order], return_index=True)
     cuts = [*starts.tolist(), len(order)]
-    sorted_columns = [values[order] if len(values) else values for values in columns.values()]
+    dealt = [values[order] if len(values) else values for values in columns.values()]
     yield pa.RecordBatch.from_arrays(
         [pa.array(found.astype(np.int32)),
-         *(pa.array([v[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()) for v in sorted_columns)],
+         *(pa.array([_planes(v[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()) for v in dealt)],
         names=["bucket", *columns])
 
 
 def unpack(table: pa.Table, name: str, dtype: type) -> np.ndarray:
     """The values that all rows hold in one packed column."""
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
-
-
-def by_bucket(rows: DataFrame, buckets: int):
+    size = np.dtype(dtype).itemsize
+    rows = [np.frombuffer(x.as_buffer(), np.uint8) for x in table.column(name) if x.is_valid]
+    out = np.empty((sum(map(len, rows)) // size, size), np.uint8)
+    at = 0
+    for row in rows:
+        n = len(row) // size
+        out[at : at + n] = row.reshape(size, n).T
+        at += n
+    return out.reshape(-1).view(dtype)
+
+
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
     """Group packed rows for one call a bucket."""
     return rows.repartition(buckets, "bucket").groupBy("bucket")

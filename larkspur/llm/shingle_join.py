@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +101,7 @@ def _count_holders(table: pa.Table) -> pa.Table:
     """Of one fragment's n-grams, those that several documents hold, with how many do, back to their lots."""
     gram, place = unpack(table, "gram", np.uint64), unpack(table, "place", np.uint16)
     lots = table.column("lot").to_numpy()
-    lot = np.repeat(np.arange(len(lots)), [len(x) // 8 for x in table.column("gram").to_pylist()])
+    lot = np.repeat(np.arange(len(lots)), pc.binary_length(table.column("gram")).to_numpy() // 8)
     order = np.argsort(gram, kind="stable")
     value = gram[order]
     edges = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1], [True]])) if len(value) else np.zeros(1, int)
@@ -110,7 +111,7 @@ def _count_holders(table: pa.Table) -> pa.Table:
     rows = pack(lot[chosen], {"gram": gram[chosen], "place": place[chosen], "holders": holders[several].astype(np.uint32)})
     out = [_row(b.drop_columns(["bucket"]).append_column("bucket", pa.array([0] * b.num_rows, pa.int32())), 0).set_column(
         1, _ARROW.field("lot"), pa.array(lots[b.column("bucket").to_numpy()])) for b in rows]
-    tables = table.filter(pa.array([len(x) > 0 for x in table.column("doc").to_pylist()], pa.bool_())).select(_ARROW.names).cast(_ARROW)
+    tables = table.filter(pc.greater(pc.binary_length(table.column("doc")), 0)).select(_ARROW.names).cast(_ARROW)
     return pa.concat_tables([pa.Table.from_batches(out, schema=_ARROW), tables])
 
 

@@ -38,12 +38,12 @@ from larkspur.session import scratch_path
 #: Documents whose leading tokens place the splitters.
 SAMPLED_DOCUMENTS = 2000
 #: Suffixes that a task gathers before it packs them by range.
-GATHERED = 1 << 21
+GATHERED = 1 << 19
 
 #: Low bits of a gram's rank that hold its place.
 _PLACE = np.uint64((1 << 28) - 1)
 #: What travels with a run of suffixes: leading token, hash of its text, document, first start, number of starts.
-_RUN = {"token": np.uint64, "rest": np.uint64, "doc": np.int64, "start": np.int32, "count": np.int32}
+_RUN = {"token": np.uint64, "rest": np.uint32, "doc": np.int64, "start": np.int32, "count": np.int32}
 #: Bytes of a document that repeat (settled), or starts that may.
 _SPAN = {"doc": np.int64, "start": np.int32, "end": np.int32}
 
@@ -105,7 +105,7 @@ def suffix_runs(data: np.ndarray, starts: np.ndarray, width: int, token: int) ->
     count = end - begin + 1
     text = np.searchsorted(starts, begin, side="right") - 1
     rest = mix(strings[begin] * np.uint64(3) + mix(strings[end] + count.astype(np.uint64)))
-    return grams[_PLACE - (lead[begin] & _PLACE)], rest, text, begin - starts[text], count
+    return grams[_PLACE - (lead[begin] & _PLACE)], rest >> np.uint64(32), text, begin - starts[text], count
 
 
 def document_bucket(doc: np.ndarray, buckets: int) -> np.ndarray:
@@ -127,10 +127,12 @@ def _flagged(batches: Iterator[pa.RecordBatch], settled: bool) -> Iterator[pa.Re
 def _deal(parts: Iterable[dict[str, np.ndarray]], splitters: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Pack runs by range. Of equal runs only the earliest competes; the task's others are settled and spread evenly."""
     def packed(held: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        runs, same = _sorted({k: np.concatenate([p[k] for p in held]).astype(t) for k, t in _RUN.items()})
-        ranges, first = np.searchsorted(splitters, runs["token"], side="right"), same < 2
-        yield from _flagged(pack(ranges[first], {k: v[first] for k, v in runs.items()}), False)
-        again = {k: v[~first] for k, v in runs.items()} | {"token": np.empty(0, np.uint64), "rest": np.empty(0, np.uint64)}
+        runs = {k: np.concatenate([p[k] for p in held]).astype(t) for k, t in _RUN.items()}
+        order, same = multikey_sort([runs["token"], runs["rest"], runs["doc"], runs["start"]])
+        first, again = np.sort(order[same < 2]), np.sort(order[same >= 2])  # in text order, which compresses
+        ranges = np.searchsorted(splitters, runs["token"][first], side="right")
+        yield from _flagged(pack(ranges, {k: v[first] for k, v in runs.items()}), False)
+        again = {k: v[again] for k, v in runs.items()} | {"token": np.empty(0, np.uint64), "rest": np.empty(0, np.uint32)}
         yield from _flagged(pack(document_bucket(again["doc"], buckets), again), True)
 
     held, n = [], 0
@@ -217,8 +219,9 @@ def repeated_spans(docs: DataFrame, width: int = 100, token: int = 40) -> DataFr
                     continue
                 at = np.flatnonzero(_covered(len(data), begin, end))
                 text = np.searchsorted(starts, at, side="right") - 1
-                lead = SpanHash(data).windows(width)[at]
-                yield {"token": lead, "rest": lead, "doc": part.column("doc").to_numpy()[text], "start": at - starts[text], "count": np.ones(len(at))}
+                hashes = SpanHash(data)
+                rest = hashes(at, at + width // 2) * np.uint64(3) + hashes(at + width // 2, at + width)
+                yield {"token": hashes(at, at + width), "rest": rest >> np.uint64(32), "doc": part.column("doc").to_numpy()[text], "start": at - starts[text], "count": np.ones(len(at))}
 
         return pa.Table.from_batches(_deal(found(), splitters, buckets), schema=_RUN_ARROW)
 
