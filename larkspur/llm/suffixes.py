@@ -149,18 +149,15 @@ def _deal(parts: Iterable[dict[str, np.ndarray]], splitters: np.ndarray, buckets
 def _compare(width: int, buckets: int, last: bool) -> Callable[[pa.Table], pa.Table]:
     """Sort one range of suffixes and tell which repeat; unless this is the last sort, also which may in part."""
     def compare(table: pa.Table) -> pa.Table:
-        settled = table.filter(table.column("settled"))
-        runs, same = _sorted({k: unpack(table.filter(pc.invert(table.column("settled"))), k, t) for k, t in _RUN.items()})
+        settled, competing = table.filter(table.column("settled")), table.filter(pc.invert(table.column("settled")))
+        runs, same = _sorted({k: unpack(competing, k, t) for k, t in _RUN.items()})
         again = same >= 2
         spans = [_spans(runs, again, width - 1, buckets, True), _spans({k: unpack(settled, k, _RUN[k]) for k in ("doc", "start", "count")}, slice(None), width - 1, buckets, True)]
         if not last:
             # Different runs under one token: all the earliest ones of that token compete again, start by start.
-            kin = np.zeros(len(same), bool)
-            shares = (same == 1) | again
-            group = np.cumsum(~shares)
-            different = np.bincount(group[~again], minlength=group[-1] + 1 if len(group) else 0) > 1
-            kin = different[group] & ~again if len(group) else kin
-            spans.append(_spans(runs, kin, 0, buckets, False))
+            group = np.cumsum(same == 0)
+            several = np.bincount(group[~again]) > 1
+            spans.append(_spans(runs, several[group] & ~again, 0, buckets, False))
         return pa.Table.from_batches([b for s in spans for b in s], schema=_SPAN_ARROW)
 
     return compare
