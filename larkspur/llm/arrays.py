@@ -11,12 +11,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import SparkSession
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """How many buckets to deal values into: as many as the session's shuffles have partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(spark: SparkSession) -> int:
+    """How many buckets to deal values into: four for each shuffle partition, since a call holds one whole bucket."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def packed_schema(names: Iterable[str]) -> str:
@@ -53,8 +53,3 @@ def unpack(table: pa.Table, name: str, dtype: type) -> np.ndarray:
         out[at : at + n] = row.reshape(size, n).T
         at += n
     return out.reshape(-1).view(dtype)
-
-
-def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
-    """Group packed rows for one call a bucket."""
-    return rows.repartition(buckets, "bucket").groupBy("bucket")

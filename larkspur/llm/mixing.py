@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.arrays import by_bucket, pack, packed_schema, shuffle_width, unpack
+from larkspur.llm.arrays import pack, packed_schema, bucket_count, unpack
 from larkspur.llm.text_arrays import FOLDED, SpanHash, slices, text_bytes, words
 from larkspur.session import scratch_path
 
@@ -166,7 +166,7 @@ START_WEIGHTS = (0.2, 0.2, 0.3, 0.4)
 
 def fit_predictors(docs: DataFrame) -> np.ndarray:
     """A logit for each order and context slot, from the choices of every text; contexts never seen get 0."""
-    buckets = shuffle_width(docs.sparkSession)
+    buckets = bucket_count(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(ORDERS), CONTEXTS, 2), np.uint32)
@@ -188,7 +188,7 @@ def fit_predictors(docs: DataFrame) -> np.ndarray:
         return pa.table({"slot": pa.array([found.tobytes()], pa.binary()), "logit": pa.array([logit.tobytes()], pa.binary())})
 
     model = np.zeros(len(ORDERS) * CONTEXTS, np.float32)
-    for row in by_bucket(docs.select("text").mapInArrow(count, packed_schema(["slot", "no", "yes"])), buckets).applyInArrow(add, "slot binary, logit binary").toLocalIterator():
+    for row in docs.select("text").mapInArrow(count, packed_schema(["slot", "no", "yes"])).groupBy("bucket").applyInArrow(add, "slot binary, logit binary").toLocalIterator():
         model[np.frombuffer(row["slot"], np.uint32)] = np.frombuffer(row["logit"], np.float32)
     return model.reshape(len(ORDERS), CONTEXTS)
 
@@ -199,7 +199,7 @@ def _word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nda
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (a hash) and ``n``, over every text; the end of a text is word 0."""
-    buckets = shuffle_width(docs.sparkSession)
+    buckets = bucket_count(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -217,7 +217,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         word, which = np.unique(unpack(table, "word", np.int64), return_inverse=True)
         return pa.table({"word": word, "n": np.bincount(which, unpack(table, "n", np.int64)).astype(np.int64)})
 
-    return by_bucket(docs.select("text").mapInArrow(count, packed_schema(["word", "n"])), buckets).applyInArrow(add, "word long, n long")
+    return docs.select("text").mapInArrow(count, packed_schema(["word", "n"])).groupBy("bucket").applyInArrow(add, "word long, n long")
 
 
 def score_texts(docs: DataFrame, learned: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

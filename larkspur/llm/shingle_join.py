@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.arrays import by_bucket, pack, shuffle_width, unpack
+from larkspur.llm.arrays import pack, bucket_count, unpack
 from larkspur.llm.components import components
 from larkspur.llm.text_arrays import FOLDED, SpanHash, mix, slices, text_bytes, words
 from larkspur.session import scratch_path
@@ -130,10 +130,10 @@ def _order_sets(table: pa.Table) -> pa.Table:
 
 def shingle_sets(docs: DataFrame, n: int) -> DataFrame:
     """``doc``, ``size`` and ``shared``: its n-grams that other documents hold, in the global order."""
-    buckets = shuffle_width(docs.sparkSession)
+    buckets = bucket_count(docs.sparkSession)
     packed = docs.mapInArrow(lambda batches: _lots(batches, n, buckets), _SCHEMA)
-    counted = by_bucket(packed, buckets).applyInArrow(_count_holders, _SCHEMA)
-    return counted.repartition(buckets, "lot").groupBy("lot").applyInArrow(_order_sets, "doc long, size int, shared array<long>")
+    counted = packed.groupBy("bucket").applyInArrow(_count_holders, _SCHEMA)
+    return counted.groupBy("lot").applyInArrow(_order_sets, "doc long, size int, shared array<long>")
 
 
 def _overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.arrays import by_bucket, pack, packed_schema, shuffle_width, unpack
+from larkspur.llm.arrays import pack, packed_schema, bucket_count, unpack
 from larkspur.llm.text_arrays import SpanHash, mix, slices, text_bytes
 from larkspur.session import scratch_path
 
@@ -198,7 +198,7 @@ def repeated_spans(docs: DataFrame, width: int = 100, token: int = 40) -> DataFr
     and ``end`` of byte ranges, which may overlap.
     """
     spark = docs.sparkSession
-    buckets = shuffle_width(spark)
+    buckets = bucket_count(spark)
     splitters = _splitters(docs, width, token, buckets)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,11 +223,11 @@ def repeated_spans(docs: DataFrame, width: int = 100, token: int = 40) -> DataFr
         return pa.Table.from_batches(_deal(found(), splitters, buckets), schema=_RUN_ARROW)
 
     first = scratch_path(spark, "repeated-runs")
-    by_bucket(docs.select("doc", "text").mapInArrow(runs, _RUN_SCHEMA), buckets).applyInArrow(_compare(width, buckets, False), _SPAN_SCHEMA).write.parquet(first)
+    docs.select("doc", "text").mapInArrow(runs, _RUN_SCHEMA).groupBy("bucket").applyInArrow(_compare(width, buckets, False), _SPAN_SCHEMA).write.parquet(first)
     spans = spark.read.schema(_SPAN_SCHEMA).parquet(first)
-    open_runs = by_bucket(spans.where("not settled"), buckets)
-    alone = by_bucket(bucketed(docs, buckets), buckets).cogroup(open_runs).applyInArrow(single, _RUN_SCHEMA)
-    rest = by_bucket(alone, buckets).applyInArrow(_compare(width, buckets, True), _SPAN_SCHEMA)
+    open_runs = spans.where("not settled").groupBy("bucket")
+    alone = bucketed(docs, buckets).groupBy("bucket").cogroup(open_runs).applyInArrow(single, _RUN_SCHEMA)
+    rest = alone.groupBy("bucket").applyInArrow(_compare(width, buckets, True), _SPAN_SCHEMA)
     return spans.where("settled").unionByName(rest).drop("settled")
 
 
@@ -267,7 +267,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     fall inside a character, so ``kept`` is binary.
     """
     spark = docs.sparkSession
-    buckets = shuffle_width(spark)
+    buckets = bucket_count(spark)
     rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("binary").alias("text"))
 
     def cut(_: tuple, docs: pa.Table, spans: pa.Table) -> pa.Table:
@@ -285,7 +285,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             out.append(pa.RecordBatch.from_arrays([part.column("doc"), pa.array(kept, pa.binary()), *map(pa.array, (np.diff(starts), removed, runs))], schema=_KEPT))
         return pa.Table.from_batches(out, schema=_KEPT)
 
-    return by_bucket(bucketed(rows, buckets), buckets).cogroup(by_bucket(repeated_spans(rows, width, token), buckets)).applyInArrow(
+    return bucketed(rows, buckets).groupBy("bucket").cogroup(repeated_spans(rows, width, token).groupBy("bucket")).applyInArrow(
         cut, "doc long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
