@@ -53,3 +53,12 @@ def unpack(table: pa.Table, name: str, dtype: type) -> np.ndarray:
         out[at : at + n] = row.reshape(size, n).T
         at += n
     return out.reshape(-1).view(dtype)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python some hundred at a time.
+
+    Spark's default of 10,000 rows suits numbers; as many texts or pages take
+    hundreds of megabytes in each task, outside of the heap and in Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")

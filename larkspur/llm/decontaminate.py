@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.arrays import small_batches
 from larkspur.llm.text_arrays import FOLDED, SpanHash, mix, slices, text_bytes, words
 
 #: Template words in a window, and how many of them must be words rather than slots.
@@ -107,6 +108,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     match nothing, nor do items with fewer words than a window. Repeated rows
     count once; either table may be empty.
     """
+    small_batches(docs.sparkSession)
     items = template_windows(benchmark.select(F.col(item_column).cast("long").alias("id"), F.col(item_text_column).alias("text")))
     places = items.select(F.pmod(F.col("window"), F.lit(PLACES)).alias("place")).distinct().toPandas()["place"].to_numpy(np.int64)
     marked = np.zeros(PLACES, bool)

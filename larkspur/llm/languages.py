@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.arrays import small_batches
 from larkspur.llm.text_arrays import slices, text_bytes
 
 #: Bytes in an n-gram and hashed n-grams that a language has; the model holds this many numbers for each language.
@@ -65,6 +66,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
 
 def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """The languages and, for each n-gram, its chance in each of them."""
+    small_batches(labelled.sparkSession)
     counts = gram_counts(labelled).toPandas()
     langs = sorted(counts["lang"].unique())
     table = np.full((GRAMS, len(langs)), 0.1)

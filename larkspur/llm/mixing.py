@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.arrays import pack, packed_schema, bucket_count, unpack
+from larkspur.llm.arrays import bucket_count, pack, packed_schema, small_batches, unpack
 from larkspur.llm.text_arrays import FOLDED, SpanHash, slices, text_bytes, words
 from larkspur.session import scratch_path
 
@@ -229,6 +229,7 @@ def score_texts(docs: DataFrame, learned: DataFrame, id_column: str = "doc_id",
     empty text is an end alone. With nothing learned every choice is even.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     texts = learned.select(F.col(text_column).alias("text"))
     place = scratch_path(spark, "word-counts")
     count_words(texts).write.parquet(place)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.arrays import small_batches
 from larkspur.llm.text_arrays import slices, text_bytes
 from larkspur.llm.tokens import WordTokens
 
@@ -78,6 +79,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", t
     document ends with ``end_id``, so a null or empty text is one id; an empty
     table gives an empty result. The result is the same on every run.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     groups = docs.count() // GROUP + 1
     pieces = token_pieces(rows, tokenizer, capacity, end_id).withColumn("group", F.pmod(F.xxhash64("doc", "start"), F.lit(groups)))

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.arrays import pack, bucket_count, unpack
+from larkspur.llm.arrays import bucket_count, pack, small_batches, unpack
 from larkspur.llm.components import components
 from larkspur.llm.text_arrays import FOLDED, SpanHash, mix, slices, text_bytes, words
 from larkspur.session import scratch_path
@@ -163,6 +163,7 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     an empty table gives an empty result.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     place = scratch_path(spark, "shingle-sets")
     shingle_sets(rows, n).write.parquet(place)

@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.arrays import pack, packed_schema, bucket_count, unpack
+from larkspur.llm.arrays import bucket_count, pack, packed_schema, small_batches, unpack
 from larkspur.llm.text_arrays import SpanHash, mix, slices, text_bytes
 from larkspur.session import scratch_path
 
@@ -198,6 +198,7 @@ def repeated_spans(docs: DataFrame, width: int = 100, token: int = 40) -> DataFr
     and ``end`` of byte ranges, which may overlap.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     buckets = bucket_count(spark)
     splitters = _splitters(docs, width, token, buckets)
 

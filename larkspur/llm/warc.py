@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larkspur.llm.arrays import small_batches
 from larkspur.session import scratch_path
 
 #: Records in one archive file at most.
@@ -69,6 +70,7 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
     with the largest id holds the payload. A null page is an empty payload, a
     null URL leaves the target out. Ids must be unique and not null.
     """
+    small_batches(pages.sparkSession)
     date = (captured or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"),
                         F.coalesce(F.col(html_column).cast("binary"), F.lit(b"")).alias("payload"))
