@@ -165,9 +165,13 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     spark = docs.sparkSession
     small_batches(spark)
     rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    place = scratch_path(spark, "shingle-sets")
-    shingle_sets(rows, n).write.parquet(place)
-    sets = spark.read.parquet(place)
+
+    def kept(rows: DataFrame) -> DataFrame:
+        place = scratch_path(spark, "shingle-join")
+        rows.write.parquet(place)
+        return spark.read.parquet(place)
+
+    sets = kept(shingle_sets(rows, n))
 
     # An n-gram at place p of the order leaves size - p to share; beyond the prefix too few are left.
     entries = sets.select("doc", "size", F.size("shared").alias("n"), F.posexplode("shared").alias("at", "gram")).select(
@@ -175,7 +179,7 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     hubs = entries.groupBy("gram").agg(F.min(F.struct((-F.col("left") / F.col("size")).alias("own"), "doc", "size", "left")).alias("hub"), F.count("*").alias("n")).where("n > 1")
     near = entries.join(hubs.select("gram", F.col("hub.doc").alias("hub"), F.col("hub.size").alias("hub_size"), F.col("hub.left").alias("hub_left")), "gram")
     pairs = near.where(F.col("doc") != F.col("hub")).where(_can_reach(percent, "left", "hub_left", "size", "hub_size"))
-    links = _overlapping(pairs.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct(), sets, percent)
+    links = kept(_overlapping(pairs.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct(), sets, percent))
     groups = components(links)
 
     # Members outside their hub's component meet everything else under the n-gram.
@@ -184,8 +188,9 @@ def linked_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     named = named.join(homes, "hub", "left").withColumn("home", F.coalesce("home", "hub"))
     outside = named.where("component != home").select("gram", F.col("doc").alias("o"), F.col("size").alias("o_size"), F.col("left").alias("o_left"), F.col("component").alias("o_component"))
     rest = outside.join(named, "gram").where((F.col("component") != F.col("o_component")) & _can_reach(percent, "left", "o_left", "size", "o_size"))
-    more = _overlapping(rest.select(F.least("doc", "o").alias("a"), F.greatest("doc", "o").alias("b")).distinct(), sets, percent)
-    groups = components(links.unionByName(more))
+    more = kept(_overlapping(rest.select(F.least("doc", "o").alias("a"), F.greatest("doc", "o").alias("b")).distinct(), sets, percent))
+    if not more.isEmpty():
+        groups = components(links.unionByName(more))
     return sets.select("doc", "size").join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
 
 
