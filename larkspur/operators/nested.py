@@ -18,15 +18,15 @@ def _quoted(name: str) -> Column:
 def parse_json_object(text: Column, schema: T.StructType | str) -> Column:
     """Parse JSON text into a struct; NULL unless the text is one valid JSON object.
 
-    A cut-off document, a JSON array or scalar, or NULL text gives NULL, so
+    A cut-off document, text after the object, single quotes, a JSON array or scalar, or NULL text gives NULL, so
     every field read from it is NULL. Binary input is decoded as UTF-8.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
     text = text.cast("string")
-    parsed = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    valid = text.rlike(r"^\s*\{") & parsed.getField(_CORRUPT).isNull()
+    parsed = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    valid = text.rlike(r"(?s)^\s*\{.*\}\s*$") & parsed.getField(_CORRUPT).isNull()
     return F.when(valid, parsed.dropFields(_CORRUPT))
 
 

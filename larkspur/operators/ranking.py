@@ -50,18 +50,10 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], out: str = "row
 def assign_identity(df: DataFrame, col: str) -> DataFrame:
     """Give rows whose ``col`` is NULL new ids; rows with an id keep it.
 
-    New ids are dense, distinct and above the current maximum: one small
-    aggregate finds the maximum and the NULL rows per partition, then each
-    NULL row gets ``max + 1 + partition offset + position``. The input must
-    be deterministic (a file scan, or checkpointed first).
+    New ids are distinct and above the current maximum, but leave gaps. They
+    hold however the input is split over tasks.
     """
-    pid = F.spark_partition_id()
-    stats = (df.groupBy(pid.alias("pid"))
-             .agg(F.max(col).alias("top"), F.count_if(F.col(col).isNull()).alias("n"))
-             .collect())
-    current = max((r["top"] for r in stats if r["top"] is not None), default=0)
-    offsets = _offsets({r["pid"]: r["n"] for r in stats})
-    new_id = F.lit(current + 1).cast("bigint") + F.element_at(offsets, pid + 1) + _position_in_partition()
+    current = df.agg(F.max(col)).first()[0] or 0
     missing = df.where(F.col(col).isNull())
-    missing = missing.withColumn(col, new_id.cast(df.schema[col].dataType))
-    return df.where(F.col(col).isNotNull()).unionByName(missing)
+    new_id = F.lit(current + 1).cast("bigint") + F.monotonically_increasing_id()
+    return df.where(F.col(col).isNotNull()).unionByName(missing.withColumn(col, new_id.cast(df.schema[col].dataType)))

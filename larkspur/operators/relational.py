@@ -1,5 +1,5 @@
 """Relational helpers: projection, predicates, counting, ordering, pivots,
-SQL over views and size-checked broadcast joins."""
+SQL over views."""
 
 from __future__ import annotations
 
@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from larkspur.session import unique_name
 
-# The most rows a join side may have to be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def project(df: DataFrame, keep: Sequence[str] | None = None,
             derive: Mapping[str, Column] | None = None,
@@ -105,27 +102,6 @@ def temp_view(df: DataFrame, prefix: str = "view") -> str:
     name = unique_name(prefix)
     df.createOrReplaceTempView(name)
     return name
-
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True if ``df`` has at most ``rows`` rows.
-
-    A plain count: partial counts combine map-side and a Parquet scan can
-    answer it from file footers. (``limit(n).count()`` would instead move up
-    to ``n`` rows from every partition into a single task.)
-    """
-    return df.count() <= rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven to be small.
-
-    Otherwise it is returned unchanged and the join shuffles both sides (with
-    adaptive execution splitting skewed partitions).
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 @contextlib.contextmanager
 def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
     """Keep a table that feeds several outputs for the duration of a block."""

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A dimension proven small is broadcast, so no key can skew a shuffle. A larger
-dimension is joined on (key, salt): keys holding a large share of the fact
+Adaptive execution broadcasts small sides and splits skewed partitions. Where
+keys are known to be hot beforehand, a dimension can instead be joined on (key, salt): keys holding a large share of the fact
 side get their fact rows spread over ``buckets`` salts and their few
 dimension rows replicated once per salt; every other key keeps salt 0, so
 only hot keys pay for replication.
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larkspur.operators.relational import DEFAULT_BROADCAST_ROWS, has_at_most
 
 _SALT = "_salt"
 
@@ -46,11 +45,3 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_dim = dim.withColumn(_SALT, F.explode(salts))
     return salted_fact.join(salted_dim, [key, _SALT], how).drop(_SALT)
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, buckets: int = 32) -> DataFrame:
-    """Broadcast ``dim`` when it is proven small; otherwise a salted shuffle join."""
-    if has_at_most(dim, max_broadcast_rows):
-        return fact.join(F.broadcast(dim), key, how)
-    return salted_join(fact, dim, key, how, buckets=buckets)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions import decimal_number, month_name, whole_number
 from larkspur.operators.layout import profile, resize
-from larkspur.operators.relational import bounded_broadcast, count_by
+from larkspur.operators.relational import count_by
 from larkspur.session import scratch_path
 from larkspur.sources import messages as msg
 from larkspur.sources.files import (
@@ -41,8 +41,6 @@ FLIGHT_COLUMNS = [
 ]
 FLIGHT_SCHEMA = string_schema(FLIGHT_COLUMNS)
 MESSAGE_FIELDS = ["id", "Year", "Reporting_Airline"]
-# Distinct message ids above this many are semi-joined by shuffle instead of broadcast.
-MAX_BROADCAST_IDS = 5_000_000
 FLIGHT_TOPIC = "airline-flights"
 
 # Cancellation codes and their labels.
@@ -265,12 +263,12 @@ def reconcile(decoded: DataFrame, flights: DataFrame) -> DataFrame:
     """Per message: does its id exist among the flight rows, and do year and carrier agree?
 
     Flight rows are first cut to the ids the messages mention (a semi join
-    against the distinct message ids, broadcast when proven small), then
+    against the distinct message ids), then
     reduced to one row per id holding its distinct (Year, carrier) pairs
     (copies collapse map-side), so the final join has one match per message.
     """
     keyed = decoded.where(F.col("id").isNotNull())
-    ids = bounded_broadcast(keyed.select("id").distinct(), MAX_BROADCAST_IDS)
+    ids = keyed.select("id").distinct()
     relevant = flights.select("id", "Year", "Reporting_Airline").join(ids, "id", "left_semi")
     by_id = relevant.groupBy("id").agg(F.collect_set(F.struct("Year", "Reporting_Airline")).alias("pairs"))
     joined = keyed.join(by_id, "id", "left")

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from larkspur.operators import tables as tbl
 from larkspur.operators.nested import element, flatten, json_rows, parse_json_object
-from larkspur.operators.skew import join_dimension
 from larkspur.session import scratch_path, unique_name
 from larkspur.sources.files import read_json, read_parquet, table_path
 
@@ -41,8 +40,6 @@ DETAILS_TEXT_SCHEMA = T.StructType([
     T.StructField("sizes", T.StringType()),
 ])
 DETAIL_COLUMNS = ["product_id", "product_name", "unit_price", "colour", "gender", "brand", "description", "sizes"]
-# Product catalogues above this many rows are joined by shuffle instead of broadcast.
-MAX_BROADCAST_PRODUCTS = 2_000_000
 
 
 def read_products(spark: SparkSession, tables: str) -> DataFrame:
@@ -111,10 +108,10 @@ def ratings_report(detail: DataFrame, rating: DataFrame) -> DataFrame:
 
     This is ``detail LEFT JOIN rating``, computed as two parts that stay
     balanced when one product holds most ratings: ratings joined to their
-    product's single detail row (broadcast, or salted on hot products), plus
+    product's single detail row (adaptive execution splits hot products), plus
     the products no rating mentions (an anti join on distinct product ids).
     """
-    rated = join_dimension(rating, detail, "product_id", max_broadcast_rows=MAX_BROADCAST_PRODUCTS)
+    rated = rating.join(detail, "product_id")
     unrated = (detail.join(rating.select("product_id").distinct(), "product_id", "left_anti")
                .withColumns({"rating": F.lit(None).cast("int"), "review": F.lit(None).cast("string")}))
     columns = [*DETAIL_COLUMNS, "rating", "review"]
@@ -199,12 +196,11 @@ def products_without_orders_query(spark: SparkSession, tables: str) -> DataFrame
 def lines_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with a positive quantity, their product name and the exact line total.
 
-    The catalogue side is broadcast only when it is proven small; otherwise
-    the join is salted so a product holding many lines spreads over tasks.
+    Adaptive execution broadcasts a small catalogue, and otherwise spreads a
+    product that holds many lines over several tasks.
     """
     names = products.select("product_id", "product_name")
-    joined = join_dimension(items.where(F.col("quantity") > 0), names, "product_id",
-                            max_broadcast_rows=MAX_BROADCAST_PRODUCTS)
+    joined = items.where(F.col("quantity") > 0).join(names, "product_id")
     return (joined
             .select("order_id", "line_item_id", "product_id", "product_name", "quantity", "unit_price",
                     (F.col("unit_price") * F.col("quantity")).alias("line_total")))

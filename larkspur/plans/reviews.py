@@ -12,12 +12,9 @@ from larkspur.operators import tables as tbl
 from larkspur.operators.nested import flatten
 from larkspur.operators.ranking import number_rows
 from larkspur.operators.relational import cached, distinct_of, first_n, word_count
-from larkspur.operators.skew import join_dimension
 from larkspur.session import scratch_path, unique_name
 from larkspur.sources.files import read_parquet, table_path
 
-# Label tables above this many rows are joined by shuffle instead of broadcast.
-MAX_BROADCAST_LABELS = 2_000_000
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"]
 
 
@@ -51,10 +48,9 @@ def category_dictionary(labels: DataFrame) -> DataFrame:
 def category_bridge(labels: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Business-to-category ids; a label missing from the dictionary fails the job.
 
-    The dictionary is broadcast when proven small; otherwise a label shared by
-    most businesses is salted across tasks.
+    Adaptive execution splits the partition of a label that most businesses share.
     """
-    joined = join_dimension(labels, dictionary, "category", "left", max_broadcast_rows=MAX_BROADCAST_LABELS)
+    joined = labels.join(dictionary, "category", "left")
     missing = F.raise_error(F.concat(F.lit("label missing from the category dictionary: "), F.col("category")))
     checked = F.when(F.col("category_id").isNull(), missing.cast("int")).otherwise(F.col("category_id"))
     return joined.select("business_id", checked.alias("category_id"))
@@ -110,8 +106,7 @@ def review_calendar_query(spark: SparkSession, tables: str) -> DataFrame:
 
 def review_categories(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each review once per distinct label of its business."""
-    joined = join_dimension(reviews.select("review_id", "business_id", "stars"), business_labels(businesses),
-                            "business_id", max_broadcast_rows=MAX_BROADCAST_LABELS)
+    joined = reviews.select("review_id", "business_id", "stars").join(business_labels(businesses), "business_id")
     return joined.select("review_id", "business_id", "category", "stars")
 
 
@@ -122,13 +117,12 @@ def review_category_join(spark: SparkSession, tables: str) -> DataFrame:
 def review_category_ids(reviews: DataFrame, bridge: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Reviews joined to the bridge table, then to the dictionary: one row per review and category.
 
-    Both joins go through ``join_dimension``: a small side is broadcast, a
-    large one is salted on hot keys (a business with many reviews, a label
-    with many businesses).
+    Adaptive execution broadcasts a side that is small in bytes and splits the
+    partitions of hot keys (a business with many reviews, a label with many
+    businesses).
     """
-    with_ids = join_dimension(reviews.select("review_id", "business_id", "stars"), bridge, "business_id",
-                              max_broadcast_rows=MAX_BROADCAST_LABELS)
-    named = join_dimension(with_ids, dictionary, "category_id", max_broadcast_rows=MAX_BROADCAST_LABELS)
+    with_ids = reviews.select("review_id", "business_id", "stars").join(bridge, "business_id")
+    named = with_ids.join(dictionary, "category_id")
     return named.select("review_id", "business_id", "category_id", "category", "stars")
 
 
