@@ -30,8 +30,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without text that earlier ones have; a document goes if nothing is left of it."""
-    kept = suffixes.remove_repeats(docs).where("n_removed > 0").select(F.col("doc").alias("doc_id"), F.decode("kept", F.lit("UTF-8")).alias("rest"))
+    """Documents without text that earlier ones have; a document goes if nothing is left of it.
+
+    A character that a cut divides becomes U+FFFD.
+    """
+    kept = suffixes.remove_repeats(docs).where("n_removed > 0").select(F.col("doc").alias("doc_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"))
     text = F.coalesce("rest", "text")
     cut = docs.join(kept, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest")))
     return cut.where("rest is null or trim(rest) != ''").select(docs.columns)

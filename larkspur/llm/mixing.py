@@ -263,7 +263,7 @@ def score_texts(docs: DataFrame, learned: DataFrame, id_column: str = "doc_id",
             spelled = np.exp(np.add.reduceat(mix_chances(joined, marks, predictors.value), token))
             share = np.where(here, n_of[slot], 0) / max(total, 1)
             scores = np.bincount(text, np.log10(np.maximum(new * spelled + (1 - new) * share, 1e-300)), len(before) - 1)
-            yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(np.diff(before)), pa.array(n_here), pa.array(logs), pa.array(scores),
+            yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(np.diff(before)), pa.array(n_here), pa.array(logs.astype(float)), pa.array(scores.astype(float)),
                                               pa.ListArray.from_arrays(pa.array(left), pa.array(word[~here]))], names=["doc", "n_tokens", "n_held", "logs", "score", "others"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
