@@ -32,7 +32,7 @@ STEP, SPAN, RATE = 16, 4096, 0.004
 #: Places in a word that have weights of their own.
 GATES = 4
 #: Words whose counts every task holds; counts of all others are joined.
-HELD_WORDS = 1 << 20
+HELD_WORDS = 1 << 18
 
 #: Answers of either kind that every context is taken to have had.
 PRIOR = 0.3
