@@ -201,6 +201,8 @@ def repeated_spans(docs: DataFrame, width: int = 100, token: int = 40) -> DataFr
     small_batches(spark)
     buckets = bucket_count(spark)
     splitters = _splitters(docs, width, token, buckets)
+    # A single suffix is placed by the hash of its whole string, not by the smallest of many: those spread evenly.
+    even = np.arange(1, buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[dict[str, np.ndarray]]:
@@ -221,7 +223,7 @@ def repeated_spans(docs: DataFrame, width: int = 100, token: int = 40) -> DataFr
                 rest = hashes(at, at + width // 2) * np.uint64(3) + hashes(at + width // 2, at + width)
                 yield {"token": hashes(at, at + width), "rest": rest >> np.uint64(32), "doc": part.column("doc").to_numpy()[text], "start": at - starts[text], "count": np.ones(len(at))}
 
-        return pa.Table.from_batches(_deal(found(), splitters, buckets), schema=_RUN_ARROW)
+        return pa.Table.from_batches(_deal(found(), even, buckets), schema=_RUN_ARROW)
 
     first = scratch_path(spark, "repeated-runs")
     docs.select("doc", "text").mapInArrow(runs, _RUN_SCHEMA).groupBy("bucket").applyInArrow(_compare(width, buckets, False), _SPAN_SCHEMA).write.parquet(first)
