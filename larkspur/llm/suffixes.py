@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.arrays import bucket_count, pack, packed_schema, small_batches, unpack
+from larkspur.llm.arrays import pack, packed_schema, small_batches, unpack
 from larkspur.llm.text_arrays import SpanHash, mix, slices, text_bytes
 from larkspur.session import scratch_path
 
@@ -39,6 +39,8 @@ from larkspur.session import scratch_path
 SAMPLED_DOCUMENTS = 2000
 #: Suffixes that a task gathers before it packs them by range.
 GATHERED = 1 << 19
+#: Text bytes in a bucket of documents on average; a call holds one whole bucket.
+BUCKET_BYTES = 8 << 20
 
 #: Low bits of a gram's rank that hold its place.
 _PLACE = np.uint64((1 << 28) - 1)
@@ -190,19 +192,18 @@ def _covered(size: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(start, minlength=size + 1) - np.bincount(end, minlength=size + 1))[:size] > 0
 
 
-def repeated_spans(docs: DataFrame, width: int = 100, token: int = 40) -> DataFrame:
+def repeated_spans(docs: DataFrame, buckets: int, width: int = 100, token: int = 40) -> DataFrame:
     """Where each document repeats text that starts earlier in the corpus.
 
-    ``docs`` has ``doc`` (a unique long) and ``text`` (null: empty). Returns
-    packed rows: ``bucket`` (by document), and the arrays ``doc``, ``start``
-    and ``end`` of byte ranges, which may overlap.
+    ``docs`` has ``doc`` (a unique long) and ``text`` (binary; null: empty).
+    Returns packed rows: ``bucket`` (by document), and the arrays ``doc``,
+    ``start`` and ``end`` of byte ranges, which may overlap.
     """
     spark = docs.sparkSession
     small_batches(spark)
-    buckets = bucket_count(spark)
     splitters = _splitters(docs, width, token, buckets)
     # A single suffix is placed by the hash of its whole string, not by the smallest of many: those spread evenly.
-    even = np.arange(1, buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets)
+    even = np.arange(1, buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[dict[str, np.ndarray]]:
@@ -269,9 +270,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     table gives an empty result. Ids must be unique and not null. A cut can
     fall inside a character, so ``kept`` is binary.
     """
-    spark = docs.sparkSession
-    buckets = bucket_count(spark)
     rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("binary").alias("text"))
+    # The volume of text sets the number of buckets, so the packed rows between them do not grow with the partitions.
+    buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
 
     def cut(_: tuple, docs: pa.Table, spans: pa.Table) -> pa.Table:
         out = []
@@ -288,7 +289,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             out.append(pa.RecordBatch.from_arrays([part.column("doc"), pa.array(kept, pa.binary()), *map(pa.array, (np.diff(starts), removed, runs))], schema=_KEPT))
         return pa.Table.from_batches(out, schema=_KEPT)
 
-    return bucketed(rows, buckets).groupBy("bucket").cogroup(repeated_spans(rows, width, token).groupBy("bucket")).applyInArrow(
+    return bucketed(rows, buckets).groupBy("bucket").cogroup(repeated_spans(rows, buckets, width, token).groupBy("bucket")).applyInArrow(
         cut, "doc long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 

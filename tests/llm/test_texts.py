@@ -57,7 +57,9 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_bytes_go_and_all_others_stay(docs, nothing):
+@pytest.mark.parametrize("bucket_bytes", [4000, suffixes.BUCKET_BYTES])
+def test_repeated_bytes_go_and_all_others_stay(docs, nothing, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(suffixes, "BUCKET_BYTES", bucket_bytes)
     got = {r["doc"]: r for r in suffixes.remove_repeats(docs).collect()}
     seen: set[bytes] = set()
     for doc in sorted(TEXTS):
