@@ -31,11 +31,13 @@ ORDERS, CONTEXTS = (2, 3, 4, 6), 1 << 20
 STEP, SPAN, RATE = 16, 4096, 0.004
 #: Places in a word that have weights of their own.
 GATES = 4
-#: Words whose counts every task holds; counts of all others are joined.
+#: Words whose counts every task holds; counts of all others are joined. Scores don't depend on it.
 HELD_WORDS = 1 << 18
 
 #: Answers of either kind that every context is taken to have had.
 PRIOR = 0.3
+#: The least chance that a word can have.
+LEAST = 1e-300
 
 SLICE = 1 << 19
 END, SPACE = 10, 32
@@ -261,20 +263,24 @@ def score_texts(docs: DataFrame, learned: DataFrame, id_column: str = "doc_id",
             joined, marks = plain_bytes(data, starts, begin, end, before - np.arange(len(before)))
             token = np.flatnonzero(np.concatenate([[True], joined[:-1] <= SPACE]))
             spelled = np.exp(np.add.reduceat(mix_chances(joined, marks, predictors.value), token))
-            share = np.where(here, n_of[slot], 0) / max(total, 1)
-            scores = np.bincount(text, np.log10(np.maximum(new * spelled + (1 - new) * share, 1e-300)), len(before) - 1)
+            share = n_of[slot[here]] / max(total, 1)
+            scores = np.bincount(text[here], np.log10(np.maximum(new * spelled[here] + (1 - new) * share, LEAST)), len(before) - 1)
+            others = pa.StructArray.from_arrays([pa.array(word[~here]), pa.array(spelled[~here])], names=["word", "spelled"])
             yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(np.diff(before)), pa.array(n_here), pa.array(logs.astype(float)), pa.array(scores.astype(float)),
-                                              pa.ListArray.from_arrays(pa.array(left), pa.array(word[~here]))], names=["doc", "n_tokens", "n_held", "logs", "score", "others"])
+                                              pa.ListArray.from_arrays(pa.array(left), others)], names=["doc", "n_tokens", "n_held", "logs", "score", "others"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     place = scratch_path(spark, "scores")
-    rows.mapInArrow(score, "doc long, n_tokens long, n_held long, logs double, score double, others array<long>").write.parquet(place)
+    rows.mapInArrow(score, "doc long, n_tokens long, n_held long, logs double, score double, others array<struct<word: long, spelled: double>>").write.parquet(place)
     scored = spark.read.parquet(place)
-    others = scored.select("doc", F.explode("others").alias("word")).join(counts, "word").groupBy("doc").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
+    chance = F.col("spelled") * new + F.coalesce("n", F.lit(0)) * ((1 - new) / max(total, 1))
+    others = scored.select("doc", F.inline("others")).join(counts, "word", "left").groupBy("doc").agg(
+        F.count("n").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"), F.sum(F.log10(F.greatest(chance, F.lit(LEAST)))).alias("more_score"))
     all_known = F.col("n_held") + F.coalesce("more", F.lit(0))
     base = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
     return scored.drop("others").join(others, "doc", "left").select(
-        "doc", "n_tokens", all_known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score")
+        "doc", "n_tokens", all_known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -175,6 +175,14 @@ def test_scores_match_counts_and_beat_even_choices(docs, nothing):
     assert all(got[d]["score"] > even[d] for d, t in TEXTS.items() if t and len(t) > 200)
 
 
+def test_scores_do_not_depend_on_the_words_that_tasks_hold(docs, monkeypatch):
+    learned = docs.where("doc_id % 3 != 0")
+    all_held = {r["doc"]: r["score"] for r in mixing.score_texts(docs, learned).collect()}
+    monkeypatch.setattr(mixing, "HELD_WORDS", 8)
+    few_held = {r["doc"]: r["score"] for r in mixing.score_texts(docs, learned).collect()}
+    assert few_held == pytest.approx(all_held, rel=1e-9)
+
+
 def test_chances_of_all_next_bytes_add_up():
     """The code is complete: over every possible byte, the chances after a text sum to one."""
     draw = np.random.default_rng(2)
