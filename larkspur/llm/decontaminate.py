@@ -4,6 +4,9 @@ Texts become templates: numbers, names and units turn into typed slots, other
 words stay. Windows of template words are joined by their hash. Where windows
 of a document line up with those of a question, the slots must agree: what
 stands for one value of the question has to be the same value all along.
+
+A capital at the start of a sentence may belong to a name or to any word. Texts
+are therefore compared twice, with such words as they are and as names.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ _GAPS[128:] = False
 _GAPS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = False
 _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
+_SEPARATOR = np.zeros(256, bool)
+_SEPARATOR[[ord(c) for c in ".,"]] = True
 _CAPITAL = np.zeros(256, bool)
 _CAPITAL[65:91] = True
 _STOP = np.zeros(256, bool)
@@ -46,13 +51,23 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(SpanHash(data, FOLDED)(starts[:-1], starts[1:]))
 
 
-def templates(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def template_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word and how many each text has before it; a point or comma between digits is part of the number."""
+    digit = _DIGIT[data]
+    inner = np.flatnonzero(digit[:-2] & _SEPARATOR[data[1:-1]] & digit[2:]) + 1
+    inner = inner[~np.isin(inner, starts) & ~np.isin(inner + 1, starts)]
+    joined = data.copy()
+    joined[inner] = ord("0")
+    return words(joined, starts, _GAPS)
+
+
+def templates(data: np.ndarray, starts: np.ndarray, openers: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Template words, the values behind them, and how many words come before each text.
 
     A word that starts with a digit is a number and a unit may follow it; a
-    capital inside a sentence makes a name.
+    capital inside a sentence makes a name, with ``openers`` also one at its start.
     """
-    begin, end, before = words(data, starts, _GAPS)
+    begin, end, before = template_words(data, starts)
     value = SpanHash(data, FOLDED)(begin, end)
     template = value.copy()
     if not len(begin):
@@ -65,38 +80,40 @@ def templates(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     opens = np.ones(len(begin), bool)
     opens[1:] = stops[begin[1:] - 1] >= end[:-1]
     opens[before[:-1][before[:-1] < len(begin)]] = True
-    template[_CAPITAL[data[begin]] & ~opens] = _NAME
+    template[_CAPITAL[data[begin]] & (openers | ~opens)] = _NAME
     template[after & np.isin(value, _unit_hashes())] = _UNIT
     template[number] = _NUMBER
     return template, value, before
 
 
 def template_windows(rows: DataFrame, marked: np.ndarray | None = None) -> DataFrame:
-    """Windows of each text (``id``, ``text``): hash, first word, and the values in its slots.
+    """Windows of each text (``id``, ``text``): whether words that open a sentence count as names, hash, first word, and the values in its slots.
 
     With ``marked``, only windows whose place there is set.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            template, value, before = templates(*text_bytes(part.column("text")))
-            n = max(0, len(template) - WINDOW + 1)
-            window, literal = np.zeros(n, np.uint64), np.zeros(n, np.int8)
-            for i in range(WINDOW):
-                window = mix(window * np.uint64(3) + template[i : n + i])
-                literal += template[i : n + i] > _UNIT
-            text = np.searchsorted(before, np.arange(n), side="right") - 1
-            keep = (np.arange(n) + WINDOW <= before[text + 1]) & (literal >= LITERAL)
-            if marked is not None:
-                keep &= marked[window % np.uint64(PLACES)]
-            at = np.flatnonzero(keep)
-            around = at[:, None] + np.arange(WINDOW)
-            slot = template[around] <= _UNIT
-            offsets = np.concatenate([[0], np.cumsum(slot.sum(axis=1))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                part.column("id").take(pa.array(text[at])), pa.array(window[at].view(np.int64)), pa.array((at - before[text[at]]).astype(np.int32)),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(value[around][slot].view(np.int64)))], names=["id", "window", "at", "slots"])
-
-    return rows.mapInArrow(find, "id long, window long, at int, slots array<long>")
+            data, starts = text_bytes(part.column("text"))
+            for openers in (False, True):
+                template, value, before = templates(data, starts, openers)
+                n = max(0, len(template) - WINDOW + 1)
+                window, literal = np.full(n, openers, np.uint64), np.zeros(n, np.int8)
+                for i in range(WINDOW):
+                    window = mix(window * np.uint64(3) + template[i : n + i])
+                    literal += template[i : n + i] > _UNIT
+                text = np.searchsorted(before, np.arange(n), side="right") - 1
+                keep = (np.arange(n) + WINDOW <= before[text + 1]) & (literal >= LITERAL)
+                if marked is not None:
+                    keep &= marked[window % np.uint64(PLACES)]
+                at = np.flatnonzero(keep)
+                around = at[:, None] + np.arange(WINDOW)
+                slot = template[around] <= _UNIT
+                offsets = np.concatenate([[0], np.cumsum(slot.sum(axis=1))]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    part.column("id").take(pa.array(text[at])), pa.array(np.full(len(at), openers)), pa.array(window[at].view(np.int64)), pa.array((at - before[text[at]]).astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(value[around][slot].view(np.int64)))], names=["id", "openers", "window", "at", "slots"])
+
+    return rows.mapInArrow(find, "id long, openers boolean, window long, at int, slots array<long>")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -114,14 +131,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     marked = np.zeros(PLACES, bool)
     marked[places] = True
     items = items.withColumnsRenamed({"id": "item", "at": "item_at", "slots": "item_slots"})
-    sizes = items.groupBy("item").agg(F.countDistinct("item_at").alias("windows"))
+    sizes = items.groupBy("item", "openers").agg(F.countDistinct("item_at").alias("windows"))
     found = template_windows(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")), marked)
-    lined_up = found.join(items, "window").groupBy(F.col("id").alias("doc"), "item", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    lined_up = found.join(items, ["openers", "window"]).groupBy(F.col("id").alias("doc"), "item", "openers", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.countDistinct("item_at").alias("matched"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("slots"))
     agree = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item_slots"])))
     changed = F.exists("slots", lambda s: s["item_slots"] != s["slots"])
-    pairs = lined_up.where(agree).groupBy("doc", "item").agg(F.sum("matched").alias("matched"), F.max(changed).alias("changed"))
-    return pairs.join(sizes, "item").select("doc", "item", F.least(F.lit(1.0), F.col("matched") / F.col("windows")).alias("share"), "changed").where(F.col("share") >= SHARE)
+    pairs = lined_up.where(agree).groupBy("doc", "item", "openers").agg(F.sum("matched").alias("matched"), F.max(changed).alias("changed")).join(sizes, ["item", "openers"])
+    share = F.least(F.lit(1.0), F.col("matched") / F.col("windows"))
+    best = pairs.groupBy("doc", "item").agg(F.max(F.struct(share.alias("share"), "changed")).alias("best"))
+    return best.select("doc", "item", "best.share", "best.changed").where(F.col("share") >= SHARE)
 
 
 def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:

@@ -141,6 +141,14 @@ def test_benchmark_items_are_found_with_other_values(spark, docs, nothing):
     assert decontaminate.find_leaks(docs, items).count() == decontaminate.find_leaks(nothing, items).count() == decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_with_names_that_open_sentences_and_split_numbers(spark):
+    # Questions made up for the test.
+    items = {1: "Tom has 5 apples. Tom buys 3 more.", 2: "a farm sells 950 eggs each morning and 20 in the evening to its neighbours"}
+    asked = {1: "Ann has 7 apples. Ann buys 4 more.", 2: items[2].replace("950", "1,250").replace("20", "3.5"), 3: "Ann has 7 apples. Ann eats 4 more.", 4: items[1]}
+    found = decontaminate.find_leaks(spark.createDataFrame(list(asked.items()), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id int, text string"))
+    assert {(r["doc"], r["item"], r["share"], r["changed"]) for r in found.collect()} == {(1, 1, 1.0, True), (2, 2, 1.0, True), (4, 1, 1.0, False)}
+
+
 def test_languages_of_held_out_texts(spark, tables, docs, nothing):
     rows = languages.document_languages(spark, tables).join(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right = rows.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
