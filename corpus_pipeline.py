@@ -18,8 +18,14 @@ from larkspur.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose text has an identifiable language; others (no text, no letters) go."""
-    named = languages.identify(docs.select("doc_id", "text"), languages.fit(docs.where("lang is not null")))
+    """Documents whose text has an identifiable language; others (no text, no letters) go.
+
+    Without any labelled document no language can be told, and all texts with a letter stay.
+    """
+    model = languages.fit(docs.where("lang is not null"))
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = languages.identify(docs.select("doc_id", "text"), model)
     return docs.join(named.where("lang_pred = 'und'").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

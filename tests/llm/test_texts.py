@@ -209,6 +209,11 @@ def test_the_pipeline_keeps_clean_documents(spark, docs, workdir):
     assert kept >= {d for d in range(60) if d != 3}
 
 
+def test_texts_without_any_language_label_stay(spark, docs, workdir):
+    kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), workdir)
+    assert {r["doc_id"] for r in kept.select("doc_id").collect()} == TEXTS.keys() - {200, 201, 202, 205}
+
+
 def test_digest_query_matches_the_kept_bytes(spark, tables):
     rows = suffixes.repeated_text_removal(spark, tables).join(
         suffixes.remove_repeats(spark.read.parquet(f"{tables}/documents.parquet")).select(F.col("doc").alias("doc_id"), "kept"), "doc_id").collect()
