@@ -7,6 +7,9 @@ stands for one value of the question has to be the same value all along.
 
 A capital at the start of a sentence may belong to a name or to any word. Texts
 are therefore compared twice, with such words as they are and as names.
+
+Questions that are too short for a window, or have too few plain words in all
+of them, are found where a document has all their words in a row.
 """
 
 from __future__ import annotations
@@ -39,6 +42,9 @@ _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[ord(c) for c in ".,"]] = True
+#: First bytes of characters of Thai, Lao, Burmese, Khmer, Chinese and Japanese, and of their wide forms.
+_UNSPACED = np.zeros(256, bool)
+_UNSPACED[[0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF]] = True
 _CAPITAL = np.zeros(256, bool)
 _CAPITAL[65:91] = True
 _STOP = np.zeros(256, bool)
@@ -52,13 +58,36 @@ def _unit_hashes() -> np.ndarray:
 
 
 def template_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word and how many each text has before it; a point or comma between digits is part of the number."""
+    """Start and end of every word and how many each text has before it.
+
+    A point or comma between digits is part of the number. In scripts that put
+    no spaces between words, every character counts as a word.
+    """
     digit = _DIGIT[data]
     inner = np.flatnonzero(digit[:-2] & _SEPARATOR[data[1:-1]] & digit[2:]) + 1
     inner = inner[~np.isin(inner, starts) & ~np.isin(inner + 1, starts)]
     joined = data.copy()
     joined[inner] = ord("0")
-    return words(joined, starts, _GAPS)
+    begin, end, before = words(joined, starts, _GAPS)
+    lead = np.flatnonzero(_UNSPACED[data])
+    lead = lead[lead + 2 < len(data)]
+    first, second = data[lead], data[lead + 1]
+    wide = first == 0xEF
+    lead = lead[(first >= 0xE3) & ~wide | wide & (second >= 0xBC) & (second <= 0xBE) | (first == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+                | (first == 0xE1) & ((second >= 0x80) & (second <= 0x82) | (second == 0x9E) | (second == 0x9F))]
+    if not len(lead):
+        return begin, end, before
+    # Cut before and after each such character, then drop the punctuation among them.
+    inside = np.zeros(len(data) + 1, bool)
+    inside[lead] = inside[lead + 3] = True
+    inside[begin] = inside[end] = False
+    cuts = np.flatnonzero(inside)
+    cuts = cuts[np.searchsorted(begin, cuts) > np.searchsorted(end, cuts)]
+    begin, end = np.sort(np.concatenate([begin, cuts])), np.sort(np.concatenate([end, cuts]))
+    first, second, third = (data[np.minimum(begin + i, len(data) - 1)] for i in range(3))
+    stop = (first == 0xE3) & (second == 0x80) & (third <= 0xBF) | (first == 0xEF) & (second == 0xBC) & ((third <= 0x8F) | (third >= 0x9A) & (third <= 0xA0))
+    begin, end = begin[~stop], end[~stop]
+    return begin, end, np.searchsorted(begin, starts)
 
 
 def templates(data: np.ndarray, starts: np.ndarray, openers: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,23 +145,62 @@ def template_windows(rows: DataFrame, marked: np.ndarray | None = None) -> DataF
     return rows.mapInArrow(find, "id long, openers boolean, window long, at int, slots array<long>")
 
 
+def whole_texts(rows: DataFrame) -> DataFrame:
+    """Each text (``id``, ``text``) with a word: the hash of all its words in a row, and how many there are."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            _, value, before = templates(*text_bytes(part.column("text")))
+            size = np.diff(before)
+            some = np.flatnonzero(size)
+            hashes = SpanHash(np.arange(len(value)), value)(before[some], before[some + 1])
+            yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(some)), pa.array(hashes.view(np.int64)), pa.array(size[some])], names=["id", "whole", "size"])
+
+    return rows.mapInArrow(find, "id long, whole long, size long")
+
+
+def word_runs(rows: DataFrame, sizes: list[int], marked: np.ndarray) -> DataFrame:
+    """Runs of so many words in each text (``id``, ``text``) whose place in ``marked`` is set: their hash and size."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            _, value, before = templates(*text_bytes(part.column("text")))
+            spans = SpanHash(np.arange(len(value)), value)
+            text = np.repeat(np.arange(part.num_rows), np.diff(before))
+            for size in sizes:
+                run = spans.windows(size)
+                at = np.flatnonzero(marked[run % np.uint64(PLACES)])
+                at = at[text[at] == text[at + size - 1]]
+                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(text[at])), pa.array(run[at].view(np.int64)), pa.array(np.full(len(at), size))], names=["id", "whole", "size"])
+
+    return rows.mapInArrow(find, "id long, whole long, size long")
+
+
+def _marks(hashes: DataFrame) -> np.ndarray:
+    """A map of ``PLACES`` places with those of the only column's hashes set."""
+    marked = np.zeros(PLACES, bool)
+    # The hashes are unsigned where the map is read; as PLACES divides 2**64, the places are the same.
+    marked[hashes.select(F.pmod(F.col(hashes.columns[0]), F.lit(PLACES)).alias("place")).distinct().toPandas()["place"].to_numpy(np.int64)] = True
+    return marked
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
     Returns ``doc``, ``item``, ``share`` (of the item's windows) and
     ``changed`` (whether numbers, names or units differ). Null and empty texts
-    match nothing, nor do items with fewer words than a window. Repeated rows
-    count once; either table may be empty.
+    match nothing. An item without a usable window has to occur word by word.
+    Repeated rows count once; either table may be empty.
     """
     small_batches(docs.sparkSession)
-    items = template_windows(benchmark.select(F.col(item_column).cast("long").alias("id"), F.col(item_text_column).alias("text")))
-    places = items.select(F.pmod(F.col("window"), F.lit(PLACES)).alias("place")).distinct().toPandas()["place"].to_numpy(np.int64)
-    marked = np.zeros(PLACES, bool)
-    marked[places] = True
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    asked = benchmark.select(F.col(item_column).cast("long").alias("id"), F.col(item_text_column).alias("text"))
+    items = template_windows(asked)
+    marked = _marks(items.select("window"))
+    short = whole_texts(asked).join(items.select("id"), "id", "left_anti").withColumnRenamed("id", "item").distinct()
+    lengths = [r["size"] for r in short.select("size").distinct().collect()]
     items = items.withColumnsRenamed({"id": "item", "at": "item_at", "slots": "item_slots"})
     sizes = items.groupBy("item", "openers").agg(F.countDistinct("item_at").alias("windows"))
-    found = template_windows(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")), marked)
+    found = template_windows(texts, marked)
     lined_up = found.join(items, ["openers", "window"]).groupBy(F.col("id").alias("doc"), "item", "openers", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.countDistinct("item_at").alias("matched"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("slots"))
     agree = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item_slots"])))
@@ -140,7 +208,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     pairs = lined_up.where(agree).groupBy("doc", "item", "openers").agg(F.sum("matched").alias("matched"), F.max(changed).alias("changed")).join(sizes, ["item", "openers"])
     share = F.least(F.lit(1.0), F.col("matched") / F.col("windows"))
     best = pairs.groupBy("doc", "item").agg(F.max(F.struct(share.alias("share"), "changed")).alias("best"))
-    return best.select("doc", "item", "best.share", "best.changed").where(F.col("share") >= SHARE)
+    leaks = best.select("doc", "item", "best.share", "best.changed").where(F.col("share") >= SHARE)
+    if not lengths:
+        return leaks
+    whole = word_runs(texts, lengths, _marks(short.select("whole"))).join(short, ["whole", "size"]).select(F.col("id").alias("doc"), "item").distinct()
+    return leaks.unionByName(whole.select("doc", "item", F.lit(1.0).alias("share"), F.lit(False).alias("changed")))
 
 
 def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:

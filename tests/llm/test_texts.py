@@ -149,6 +149,14 @@ def test_benchmark_items_are_found_with_names_that_open_sentences_and_split_numb
     assert {(r["doc"], r["item"], r["share"], r["changed"]) for r in found.collect()} == {(1, 1, 1.0, True), (2, 2, 1.0, True), (4, 1, 1.0, False)}
 
 
+def test_benchmark_items_without_a_window_are_found_word_by_word(spark):
+    # Questions made up for the test: short, a sum, capitals, and scripts without spaces.
+    items = {1: "Who wrote Hamlet?", 2: "12 + 30 + 7 + 1 + 5 + 9 + 8 + 4 + 2", 3: "NAME THE LARGEST CITY OF THE OLD NORTHERN KINGDOM", 4: "盒子里有多少苹果？", 5: "谁写的？", 6: "?!"}
+    asked = {i: f"Well, {t} So." for i, t in items.items()} | {4: f"前文。{items[4]}后文", 5: f"他问{items[5]}后文", 7: "Who wrote it? Hamlet", 8: "谁 wrote", 9: "Who wrote", 10: "Hamlet", 11: None}
+    found = decontaminate.find_leaks(spark.createDataFrame(list(asked.items()), "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id int, text string"))
+    assert sorted((r["doc"], r["item"], r["share"], r["changed"]) for r in found.collect()) == [(i, i, 1.0, False) for i in range(1, 6)]
+
+
 def test_languages_of_held_out_texts(spark, tables, docs, nothing):
     rows = languages.document_languages(spark, tables).join(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right = rows.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
