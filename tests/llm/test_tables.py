@@ -29,6 +29,21 @@ def test_main_text(spark):
     assert page_text.main_text(rows.limit(0)).count() == 0
 
 
+def main_texts(spark, pages: list[str]) -> list[str]:
+    rows = spark.createDataFrame([(i, f"http://d.example/{i}", page) for i, page in enumerate(pages)], SCHEMA)
+    return [r["text"] for r in page_text.main_text(rows).orderBy("id").collect()]
+
+
+def test_copies_of_a_page_and_common_phrases_keep_their_text(spark):
+    footer = "All rights of this fine site are kept"
+    own = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(20)]
+    own[3] += " at the end of the day it"
+    own[4] += " at the end of the day it"
+    pages = [f"<div>{text}</div><div>{footer}</div>" for text in own]
+    assert main_texts(spark, [*pages, pages[0]]) == [*own, own[0]]
+    assert main_texts(spark, [pages[0], pages[0]]) == [f"{own[0]}\n{footer}"] * 2
+
+
 def test_archives_round_trip(spark, workdir):
     copies = [(10 + i, f"http://c.example/{i}", PAGES[0][2]) for i in range(5)]
     big = np.random.default_rng(1).integers(32, 127, 17 << 20, np.uint8).tobytes().decode()
