@@ -44,6 +44,15 @@ def test_copies_of_a_page_and_common_phrases_keep_their_text(spark):
     assert main_texts(spark, [pages[0], pages[0]]) == [f"{own[0]}\n{footer}"] * 2
 
 
+def test_the_body_is_found_beside_and_inside_of_misleading_elements(spark):
+    body = "the long body of this page has many more words than the card"
+    assert body in main_texts(spark, [f"<div>{body}</div><article>Read on</article>"])[0]
+    for page in (f"<div class='layout with-sidebar'><article>{body}</article><p>more</p></div>", f"<p class='notice'>Mind<article>{body}</article>",
+                 f"<article>{body}</article><div class='related'><article>Read on</article></div>", f"<ul><li class='promo'>Buy<ul><li>this<li>that</ul><li>{body}</ul>",
+                 f"<main><p class='notice'>Mind<p>{body}</main>"):
+        assert main_texts(spark, [page]) == [body]
+
+
 def test_archives_round_trip(spark, workdir):
     copies = [(10 + i, f"http://c.example/{i}", PAGES[0][2]) for i in range(5)]
     big = np.random.default_rng(1).integers(32, 127, 17 << 20, np.uint8).tobytes().decode()
