@@ -27,8 +27,8 @@ from larkspur.session import scratch_path
 
 #: Preceding bytes that each predictor sees, and the hashed contexts that it counts.
 ORDERS, CONTEXTS = (2, 3, 4, 6), 1 << 20
-#: Bytes after which the mixer's weights move, bytes after which they start afresh, and how far they move.
-STEP, SPAN, RATE = 16, 4096, 0.004
+#: Bytes after which the mixer's weights move, and how far.
+STEP, RATE = 16, 0.004
 #: Places in a word that have weights of their own.
 GATES = 4
 #: Words whose counts every task holds; counts of all others are joined. Scores don't depend on it.
@@ -126,15 +126,15 @@ def mix_chances(joined: np.ndarray, starts: np.ndarray, predictors: np.ndarray)
     texts = np.diff(starts)
     at = np.arange(len(joined))
     inside = at - np.repeat(starts[:-1], texts)
-    spans = -(-texts // SPAN)
-    lanes = int(spans.sum()) * GATES
+    lanes = len(texts) * GATES
     word_start = np.concatenate([[True], joined[:-1] <= SPACE])
     gate = np.minimum(at - np.maximum.accumulate(np.where(word_start, at, 0)), GATES - 1)
-    # The spans of all texts are read side by side, a step of each at a time, and in it one gate after the other.
-    lane = (np.repeat(np.cumsum(spans) - spans, texts) + inside // SPAN) * GATES + gate
-    key = np.sort((inside % SPAN // STEP * lanes + lane) << 32 | at)
-    order = key & 0xFFFFFFFF
-    key >>= 32
+    # All texts are read side by side, a step of each at a time, and in it one gate after the other.
+    lane = np.repeat(np.arange(len(texts)), texts) * GATES + gate
+    bits = len(joined).bit_length()
+    key = np.sort((inside // STEP * lanes + lane) << bits | at)
+    order = key & ((1 << bits) - 1)
+    key >>= bits
     sizes, choice = choices(joined[order])
     first = np.cumsum(sizes) - sizes
     sign = (choice & np.uint32(1)).astype(np.float32) * 2 - 1
@@ -162,7 +162,7 @@ def mix_chances(joined: np.ndarray, starts: np.ndarray, predictors: np.ndarray)
     return chances
 
 
-#: Weights that a span begins with, by order.
+#: Weights that a text begins with, by order.
 START_WEIGHTS = (0.2, 0.2, 0.3, 0.4)
 
 

@@ -208,6 +208,13 @@ def test_chances_of_all_next_bytes_add_up():
     assert math.isclose(total, 1, rel_tol=1e-3)
 
 
+def test_a_long_text_keeps_what_the_mixer_learned():
+    predictors = np.random.default_rng(3).normal(size=(len(mixing.ORDERS), mixing.CONTEXTS)).astype(np.float32)
+    text = np.frombuffer(b"sixteen letters " * 1024, np.uint8)
+    parts = mixing.mix_chances(text, np.array([0, len(text)]), predictors).reshape(4, -1).sum(axis=1)
+    assert (np.diff(parts) > 0).all()
+
+
 def test_the_pipeline_keeps_clean_documents(spark, docs, workdir):
     docs.select("doc_id", "text", "lang", "source", "n_chars").write.parquet(f"{workdir}/documents.parquet")
     leak = TEXTS[3]
