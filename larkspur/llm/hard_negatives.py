@@ -74,7 +74,8 @@ class Block:
 def _meet(anchors: DataFrame, vectors: DataFrame, lots: int, blocks: int, search, returns: str) -> DataFrame:
     """Run ``search`` on every lot of anchors with every block of vectors of the same length."""
     def spread(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        return rows.select("*", F.size("vector").alias("width"), F.pmod(F.xxhash64("id"), F.lit(parts)).alias(own),
+        # Both sides need keys of one type, or equal ones would land in different tasks.
+        return rows.select("*", F.size("vector").alias("width"), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias(own),
                            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other))
 
     keys, schema = ["width", "lot", "block"], pa.schema([(column.split()[0], pa.int64()) for column in returns.split(", ")])
@@ -115,7 +116,9 @@ def mine(anchors: DataFrame, vectors: DataFrame, positives: int = 5, negatives:
 
     vectors = usable(vectors)
     anchors = usable(anchors).groupBy("id").agg(F.min(F.struct("label", "vector")).alias("a")).select("id", "a.label", "a.vector")
-    blocks, lots = vectors.count() // BLOCK + 1, anchors.count() // LOT + 1
+    # Small tables are still dealt to all cores.
+    blocks = max(vectors.count() // BLOCK + 1, vectors.sparkSession.sparkContext.defaultParallelism)
+    lots = anchors.count() // LOT + 1
 
     def find_positives(asking: pa.Table, others: pa.Table) -> list[tuple[np.ndarray, ...]]:
         anchor, block, found = Block(asking), Block(others), []

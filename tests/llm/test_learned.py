@@ -84,7 +84,11 @@ def test_hard_negatives_equal_all_pairs(spark, monkeypatch, spread):
     rows = [(i, int(i % 7 % 3), (centres[i % 4] + draw.integers(-spread, spread + 1, 13)).tolist()) for i in range(500)]
     rows[100:160] = [(i, i % 2, rows[0][2]) for i in range(100, 160)]  # many ties
     anchors = rows[::25]
-    got = hard_negatives.mine(table(spark, anchors), table(spark, rows), 4, 3).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # groups must meet however they are dealt
+    try:
+        got = hard_negatives.mine(table(spark, anchors), table(spark, rows), 4, 3).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(got) == len({tuple(r) for r in got}) and {tuple(r) for r in got} == brute_negatives(rows, anchors, 4, 3)
 
 
