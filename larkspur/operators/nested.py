@@ -2,43 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_record"
+# Stands after the text when it is parsed, so that nothing else can.
+_END = "end of text"
 
 
 def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def parse_json_object(text: Column, schema: T.StructType | str) -> Column:
-    """Parse JSON text into a struct; NULL unless the text is one valid JSON object.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing a costly value once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A JSON value as ``kind``, each part by itself: what does not fit is NULL and leaves the rest as it is."""
+    if isinstance(kind, T.StructType):
+        return _once(value, lambda v: F.when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.struct(
+            *[_typed(F.try_variant_get(v, f'$["{f.name}"]', "variant"), f.dataType).alias(f.name) for f in kind.fields])))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda v: _typed(v, kind.elementType))
+    if isinstance(kind, T.MapType):
+        return F.transform_values(F.try_variant_get(value, "$", "map<string,variant>"), lambda _k, v: _typed(v, kind.valueType))
+    text = F.try_variant_get(value, "$", "string")
+    return text if isinstance(kind, T.StringType) else text.try_cast(kind)
+
+
+def json_value(text: Column) -> Column:
+    """The JSON value that the whole text is, as a variant; NULL for anything else.
 
-    A cut-off document, text after the object, single quotes, a JSON array or scalar, or NULL text gives NULL, so
-    every field read from it is NULL. Binary input is decoded as UTF-8.
+    Cut-off or NULL text, single quotes, a field given twice and text after
+    the value give NULL. Binary input is decoded as UTF-8.
     """
-    if isinstance(schema, str):
-        schema = T._parse_datatype_string(schema)
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    text = text.cast("string")
-    parsed = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    valid = text.rlike(r"(?s)^\s*\{.*\}\s*$") & parsed.getField(_CORRUPT).isNull()
-    return F.when(valid, parsed.dropFields(_CORRUPT))
+    # The text must be the first of two array elements: more text after the value breaks the array or shifts its end.
+    parsed = F.try_parse_json(F.concat(F.lit("["), text.cast("string"), F.lit(f',"{_END}"]')))
+    return _once(F.try_variant_get(parsed, "$", "array<variant>"), lambda both: F.when(
+        (F.size(both) == 2) & (F.try_variant_get(F.get(both, 1), "$", "string") == _END), F.get(both, 0)))
 
 
-def json_columns(df: DataFrame, col: str, schema: T.StructType | str, keep: Sequence[str] = ()) -> DataFrame:
-    """Lift the fields of a JSON document column into columns, one row per document."""
-    doc = parse_json_object(F.col(col), schema).alias("_doc")
-    return df.select(*keep, doc).select(*keep, "_doc.*")
+def parse_json_object(text: Column, schema: T.StructType | str) -> Column:
+    """Parse JSON text into a struct; NULL unless the whole text is one valid JSON object (see :func:`json_value`).
 
+    A value that does not fit its declared type is NULL alone; numbers, arrays
+    and objects read as text keep their compact JSON form.
 
-def json_fragment(col: Column | str, path: str) -> Column:
-    """A sub-document kept as compact JSON text (e.g. '["S","M"]')."""
-    return F.get_json_object(F.col(col).cast("string") if isinstance(col, str) else col.cast("string"), path)
+    The text is parsed once for this column. To read several fields, select
+    the struct under a name first and its fields in a second projection.
+    """
+    return _typed(json_value(text), T._parse_datatype_string(schema) if isinstance(schema, str) else schema)
 
 
 def json_rows(df: DataFrame, array_col: str, keep: Sequence[str] = (), outer: bool = False) -> DataFrame:
@@ -51,11 +68,6 @@ def json_rows(df: DataFrame, array_col: str, keep: Sequence[str] = (), outer: bo
     return df.select(*keep, gen(F.col(array_col)))
 
 
-def extract_paths(df: DataFrame, paths: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    """Project ``name -> path expression`` pairs; build paths with ``element``/``field``."""
-    return df.select(*keep, *[expr.alias(name) for name, expr in paths.items()])
-
-
 def element(array: Column, index: int) -> Column:
     """Element ``index`` (0-based) of an array; NULL when out of range or the array is NULL."""
     return F.get(array, index)

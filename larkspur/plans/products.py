@@ -9,6 +9,7 @@ shuffle at all.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,48 +47,43 @@ def read_products(spark: SparkSession, tables: str) -> DataFrame:
     return read_parquet(spark, table_path(tables, "products"))
 
 
+def documents(products: DataFrame, schema: T.StructType = DETAILS_SCHEMA, keep: Sequence[str] = ("product_id",)) -> DataFrame:
+    """The kept columns and the parsed document ``d``; later projections read its fields without parsing again."""
+    return products.select(*keep, parse_json_object(F.col("product_details"), schema).alias("d"))
+
+
 def details(products: DataFrame) -> DataFrame:
     """One row per product: its columns and the document's scalar fields, sizes as JSON text."""
-    doc = parse_json_object(F.col("product_details"), DETAILS_TEXT_SCHEMA).alias("d")
-    return products.select("product_id", "product_name", "unit_price", doc).select(
-        "product_id", "product_name", "unit_price", "d.*")
+    return documents(products, DETAILS_TEXT_SCHEMA, ["product_id", "product_name", "unit_price"]).select(*DETAIL_COLUMNS[:3], "d.*")
 
 
 def ratings(products: DataFrame) -> DataFrame:
     """One row per review element of each document; products without reviews give none."""
-    doc = parse_json_object(F.col("product_details"), DETAILS_SCHEMA)
-    return json_rows(products.select("product_id", doc.getField("reviews").alias("reviews")),
-                     "reviews", keep=["product_id"])
+    return json_rows(documents(products).select("product_id", "d.reviews"), "reviews", keep=["product_id"])
 
 
 def first_review(products: DataFrame) -> DataFrame:
     """Fixed positions: the first review's rating and text and the first size."""
-    doc = parse_json_object(F.col("product_details"), DETAILS_SCHEMA)
-    first = element(doc.getField("reviews"), 0)
-    return products.select("product_id", first.getField("rating").alias("first_rating"),
-                           first.getField("review").alias("first_review"),
-                           element(doc.getField("sizes"), 0).alias("first_size"))
+    first = element(F.col("d.reviews"), 0)
+    return documents(products).select(
+        "product_id", first.getField("rating").alias("first_rating"), first.getField("review").alias("first_review"),
+        element(F.col("d.sizes"), 0).alias("first_size"))
 
 
 def flatten_details(products: DataFrame) -> DataFrame:
     """Fully flattened documents: sizes x reviews rows per product, NULL for empty arrays."""
-    doc = parse_json_object(F.col("product_details"), DETAILS_SCHEMA).alias("d")
-    return flatten(products.select("product_id", doc).select("product_id", "d.*"))
+    return flatten(documents(products).select("product_id", "d.*"))
 
 
 def rating_summary(products: DataFrame) -> DataFrame:
     """Review count and mean, lowest and highest rating per product, from the array itself."""
-    reviews = parse_json_object(F.col("product_details"), DETAILS_SCHEMA).getField("reviews")
-    rated = F.filter(F.transform(reviews, lambda r: r.getField("rating")), lambda x: x.isNotNull())
-    n_rated = F.size(rated)
-    total = F.aggregate(rated, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-    return products.select(
-        "product_id",
-        F.when(reviews.isNull(), F.lit(0)).otherwise(F.size(reviews)).cast("bigint").alias("review_count"),
-        F.when(n_rated > 0, total / n_rated).alias("avg_rating"),
-        F.array_min(rated).alias("min_rating"),
-        F.array_max(rated).alias("max_rating"),
-    )
+    reviews = F.col("d.reviews")
+    rated = documents(products).select(
+        "product_id", F.coalesce(F.size(F.when(reviews.isNotNull(), reviews)), F.lit(0)).cast("bigint").alias("review_count"),
+        F.filter(F.transform(reviews, lambda r: r.getField("rating")), lambda x: x.isNotNull()).alias("rated"))
+    total = F.aggregate("rated", F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    return rated.select("product_id", "review_count", F.when(F.size("rated") > 0, total / F.size("rated")).alias("avg_rating"),
+                        F.array_min("rated").alias("min_rating"), F.array_max("rated").alias("max_rating"))
 
 
 def shred_job(spark: SparkSession, source: str, database: str, buckets: int = 8) -> tuple[str, str]:

@@ -63,3 +63,28 @@ def test_json_rows_inner_and_outer(spark):
 def test_explode_pairs_drops_empty(spark):
     df = spark.createDataFrame([(1, ["a", "b"]), (2, []), (3, None)], "id int, xs array<string>")
     assert sorted(tuple(r) for r in explode_pairs(df, "id", "xs").collect()) == [(1, "a"), (1, "b")]
+
+
+def test_one_value_that_does_not_fit_is_null_alone(spark):
+    # Made-up documents, each with one value of another type than declared.
+    docs = [(1, '{"colour":"red","sizes":"S","reviews":[{"rating":4.5,"review":"half"},{"rating":"3"},7,null,{"rating":[1],"review":{"a":1}}]}'),
+            (2, '{"colour":["a","b"],"sizes":[1,null,{"k":2}],"reviews":{"rating":1}}')]
+    rows = spark.createDataFrame(docs, "id int, doc string").select("id", parse_json_object(F.col("doc"), SCHEMA).alias("d")).collect()
+    one, two = (r["d"].asDict(recursive=True) for r in rows)
+    assert one == {"colour": "red", "sizes": None, "reviews": [
+        {"rating": None, "review": "half"}, {"rating": 3, "review": None}, None, None, {"rating": None, "review": '{"a":1}'}]}
+    assert two == {"colour": '["a","b"]', "sizes": ["1", None, '{"k":2}'], "reviews": None}
+
+
+def test_the_whole_text_must_be_one_object(spark):
+    bad = ['{"colour":"a"} {"colour":"b"}', '{"colour":"a"},{"colour":"b"}', '{"colour":"a"}]', '{"colour":"a"} x', '{"colour":"a"},', "{'colour':'a'}", '{"colour":"a","colour":"b"}', "", "null"]
+    good = ['{"colour":"a"}', ' \n{"colour":"a"}\t']
+    df = spark.createDataFrame([(t,) for t in bad + good], "t string").select(parse_json_object(F.col("t"), SCHEMA).alias("d"))
+    assert [r["d"] and r["d"]["colour"] for r in df.collect()] == [None] * len(bad) + ["a"] * len(good)
+
+
+def test_each_product_document_is_parsed_once(spark, tables):
+    from larkspur.plans import products
+    for query in (products.product_rating_summary, products.product_details_flatten, products.product_first_review):
+        plan = query(spark, tables)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson") == 1
