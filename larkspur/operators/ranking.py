@@ -1,19 +1,19 @@
 """Numbering rows at scale without a single global task.
 
 ``Window.orderBy`` with no partition moves every row into one task. Instead
-rows are range-partitioned and sorted by Spark, each partition's row count is
-collected (one small row per partition), and a row's number is its
-partition's offset plus its position inside the partition.
+rows are range-partitioned and sorted by Spark, and a row's number is the
+count of rows in earlier partitions plus its position inside its own. Only
+those counts, one for each partition, are added up in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.session import scratch_root
+from larkspur.session import scratch_root, unique_name
 
 _PARTITION_SHIFT = 2**33  # monotonically_increasing_id() = partition << 33 | row
 
@@ -22,15 +22,6 @@ def _position_in_partition() -> Column:
     return F.monotonically_increasing_id() - F.spark_partition_id().cast("bigint") * F.lit(_PARTITION_SHIFT)
 
 
-def _offsets(counts: dict[int, int]) -> Column:
-    """Literal array: element ``pid + 1`` holds the rows in partitions before ``pid``."""
-    total, offsets = 0, []
-    for pid in range(max(counts, default=-1) + 1):
-        offsets.append(total)
-        total += counts.get(pid, 0)
-    return F.array(*[F.lit(o).cast("bigint") for o in offsets]) if offsets else F.array().cast("array<bigint>")
-
-
 def number_rows(df: DataFrame, order_by: Sequence[str | Column], out: str = "row_number",
                 start: int = 1) -> DataFrame:
     """Add ``out`` = position in the total order ``order_by``, counting from ``start``.
@@ -40,11 +31,12 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], out: str = "row
     """
     scratch_root(df.sparkSession)
     ordered = df.orderBy(*order_by).checkpoint(eager=True)
-    pid = F.spark_partition_id()
-    counts = {r["pid"]: r["n"] for r in ordered.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets = _offsets(counts)
-    number = F.element_at(offsets, pid + 1) + _position_in_partition() + F.lit(start)
-    return ordered.withColumn(out, number)
+    part, before = unique_name("part"), unique_name("before")
+    placed = ordered.select("*", F.spark_partition_id().alias(part), (_position_in_partition() + F.lit(start)).alias(out))
+    counts = placed.groupBy(part).agg(F.count(F.lit(1)).alias(before))
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(part, F.coalesce(F.sum(before).over(earlier), F.lit(0)).alias(before))
+    return placed.join(offsets, part).select(*(F.col(f"`{c}`") for c in df.columns if c != out), (F.col(out) + F.col(before)).alias(out))
 
 
 def assign_identity(df: DataFrame, col: str) -> DataFrame:

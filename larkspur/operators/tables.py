@@ -1,18 +1,24 @@
 """Table maintenance on file tables: typed tables with comments, validated
 inserts, truncate-and-reload, create-as-select, and row rewrites.
 
-File tables have no UPDATE or DELETE, so changes are rewrites: the new rows
-are written to a new snapshot folder and the table is then pointed at it in
-one catalog operation, so a failed rewrite leaves the old table readable.
+File tables have no UPDATE or DELETE, so changes are rewrites. In a
+partitioned table, ``delete_rows`` and ``update_rows`` write only the
+partitions that hold a matching row. Other tables get a new snapshot folder
+and are then pointed at it in one catalog operation, so a failed rewrite
+leaves the old table readable.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from larkspur.session import child_session, scratch_path, unique_name
+from larkspur.sources.files import cluster_by, remove_folder
 
 
 @dataclasses.dataclass(frozen=True)
@@ -39,6 +45,11 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _column_ddl(column: ColumnSpec) -> str:
+    kind = f"VARCHAR({column.max_length})" if column.max_length else column.type
+    return f"`{column.name}` {kind}" + (f" COMMENT {_sql_text(column.comment)}" if column.comment else "")
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create a database (optionally at a given folder) if it does not exist."""
     loc = f" LOCATION {_sql_text(location)}" if location else ""
@@ -54,12 +65,7 @@ def create_table(spark: SparkSession, spec: TableSpec, database: str | None = No
     also enforced by ``insert_validated`` before any row is written.
     """
     qualified = f"{database}.{spec.name}" if database else spec.name
-    cols = []
-    for c in spec.columns:
-        typ = f"VARCHAR({c.max_length})" if c.max_length else c.type
-        comment = f" COMMENT {_sql_text(c.comment)}" if c.comment else ""
-        cols.append(f"`{c.name}` {typ}{comment}")
-    ddl = f"CREATE TABLE {qualified} ({', '.join(cols)}) USING {fmt}"
+    ddl = f"CREATE TABLE {qualified} ({', '.join(map(_column_ddl, spec.columns))}) USING {fmt}"
     if spec.comment:
         ddl += f" COMMENT {_sql_text(spec.comment)}"
     if location:
@@ -106,13 +112,24 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 def insert_validated(df: DataFrame, table: str, spec: TableSpec, quarantine: str) -> None:
     """Append the rows that satisfy the spec to ``table``; set the others aside.
 
-    Rejected rows are appended as Parquet to ``quarantine`` with a
-    ``violations`` column naming every rule they break.
+    Rejected rows go as Parquet to a folder ``load=...`` of their own under
+    ``quarantine``, with a ``violations`` column naming every rule they break.
+
+    One pass over the input stages both halves. The table's part is published
+    last, and in one step; if it fails, the load's rejected rows are removed
+    again, so that neither half of a failed load is left behind.
     """
-    flagged = df.withColumn("violations", violations(df, spec))
-    accepted = conform(flagged.where(F.size("violations") == 0), spec)
-    accepted.write.insertInto(table)
-    flagged.where(F.size("violations") > 0).write.mode("append").parquet(quarantine)
+    spark = df.sparkSession
+    staged, rejected = scratch_path(spark, "load"), f"{quarantine}/load={unique_name('load')}"
+    df.withColumn("violations", violations(df, spec)).withColumn("_accepted", F.size("violations") == 0).write.partitionBy("_accepted").parquet(staged)
+    extra = [T.StructField("violations", T.ArrayType(T.StringType())), T.StructField("_accepted", T.BooleanType())]
+    rows = spark.read.schema(T.StructType([*df.schema.fields, *extra])).parquet(staged)
+    rows.where("not _accepted").drop("_accepted").write.parquet(rejected)
+    try:
+        conform(rows.where("_accepted"), spec).write.insertInto(table)
+    except Exception:
+        remove_folder(spark, rejected)
+        raise
 
 
 def truncate_table(spark: SparkSession, table: str) -> None:
@@ -127,13 +144,16 @@ def reload_table(spark: SparkSession, table: str, df: DataFrame) -> None:
 
 
 def create_table_as(df: DataFrame, table: str, location: str | None = None, mode: str = "overwrite",
-                    bucket_by: tuple[int, str] | None = None) -> str:
+                    bucket_by: tuple[int, str] | None = None, partition_by: Sequence[str] = ()) -> str:
     """Save a query result as a table (CREATE TABLE ... AS SELECT) with an explicit mode.
 
     ``bucket_by=(n, col)`` hash-buckets the files on ``col`` so later joins
-    and aggregations on it need no shuffle.
+    and aggregations on it need no shuffle. ``partition_by`` gives each value
+    a folder, which ``delete_rows`` and ``update_rows`` rewrite by itself.
     """
-    writer = df.write.mode(mode).format("parquet")
+    writer = (cluster_by(df, partition_by) if partition_by else df).write.mode(mode).format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if location:
         writer = writer.option("path", location)
     if bucket_by:
@@ -168,9 +188,54 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
-def add_column(df: DataFrame, name: str, type_: str) -> DataFrame:
-    """Add a column of NULLs."""
-    return df.withColumn(name, F.lit(None).cast(type_))
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _rewrite_partitions(spark: SparkSession, table: str, predicate: Column, change: Callable[[DataFrame], DataFrame]) -> int:
+    """Replace the partitions that hold a row matching ``predicate`` by their changed rows; returns how many."""
+    # In this mode a write replaces only partitions that it has rows for, once it has read everything.
+    spark = child_session(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    columns, keys = spark.table(table).columns, _partition_columns(spark, table)
+    if not keys:
+        raise ValueError(f"{table} is not partitioned; write a new snapshot with replace_table_rows instead")
+    hit = spark.table(table).where(predicate).select(*keys).distinct()
+    place = scratch_path(spark, "partitions")
+    hit.write.parquet(place)  # the rewrite must not look for them again while it changes the table
+    hit = spark.read.schema(hit.schema).parquet(place)
+    same = [F.col(f"t.{k}").eqNullSafe(F.col(f"h.{k}")) for k in keys]
+    changed = change(spark.table(table).alias("t").join(hit.alias("h"), same, "left_semi")).select(*columns)
+    emptied = hit.alias("t").join(changed.select(*keys).distinct().alias("h"), same, "left_anti").collect()
+    cluster_by(changed, keys).write.insertInto(table, overwrite=True)
+    for values in emptied:
+        part = ", ".join(f"`{k}` = {'NULL' if v is None else _sql_text(str(v))}" for k, v in zip(keys, values, strict=True))
+        spark.sql(f"ALTER TABLE {table} DROP PARTITION ({part})")
+    return hit.count()
+
+
+def delete_rows(spark: SparkSession, table: str, predicate: Column) -> int:
+    """Delete the matching rows of a saved, partitioned table; returns how many partitions were rewritten.
+
+    Only partitions that hold a matching row are written again; the files of
+    all others stay. Rows for which the predicate is NULL stay.
+    """
+    return _rewrite_partitions(spark, table, predicate, lambda rows: delete_where(rows, predicate))
+
+
+def update_rows(spark: SparkSession, table: str, predicate: Column, assignments: Mapping[str, Column]) -> int:
+    """Update the matching rows of a saved, partitioned table in place, as :func:`delete_rows` deletes.
+
+    A partition column can't be assigned: its rows would belong elsewhere.
+    """
+    moved = set(assignments) & set(_partition_columns(spark, table))
+    if moved:
+        raise ValueError(f"partition columns can't be updated: {sorted(moved)}")
+    return _rewrite_partitions(spark, table, predicate, lambda rows: update_where(rows, predicate, assignments))
+
+
+def add_columns(spark: SparkSession, table: str, columns: Sequence[ColumnSpec]) -> None:
+    """Add columns at the end of a saved table, in the catalog alone: rows already stored read as NULL there."""
+    spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(map(_column_ddl, columns))})")
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:

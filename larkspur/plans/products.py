@@ -18,10 +18,12 @@ from pyspark.sql import types as T
 from larkspur.operators import tables as tbl
 from larkspur.operators.nested import element, flatten, json_rows, parse_json_object
 from larkspur.session import scratch_path, unique_name
-from larkspur.sources.files import read_json, read_parquet, table_path
+from larkspur.sources.files import folder_bytes, read_json, read_parquet, table_path
 
 log = logging.getLogger(__name__)
 
+# Compressed bytes of products behind each bucket of the saved tables.
+BUCKET_BYTES = 32 << 20
 REVIEW = T.StructType([T.StructField("rating", T.IntegerType()), T.StructField("review", T.StringType())])
 # Sizes hold strings or numbers; as text they keep both (a number as its digits).
 DETAILS_SCHEMA = T.StructType([
@@ -86,12 +88,14 @@ def rating_summary(products: DataFrame) -> DataFrame:
                         F.array_min("rated").alias("min_rating"), F.array_max("rated").alias("max_rating"))
 
 
-def shred_job(spark: SparkSession, source: str, database: str, buckets: int = 8) -> tuple[str, str]:
+def shred_job(spark: SparkSession, source: str, database: str, bucket_bytes: int = BUCKET_BYTES) -> tuple[str, str]:
     """Save the detail and rating tables, both bucketed by product id.
 
     Bucketing lets later per-product aggregations and joins of the two
-    tables read them without a shuffle.
+    tables read them without a shuffle, a task for each bucket. The number of
+    buckets follows the size of the source, one for each ``bucket_bytes``.
     """
+    buckets = folder_bytes(spark, source) // bucket_bytes + 1
     products = read_parquet(spark, source)
     detail_table, rating_table = f"{database}.product_details", f"{database}.product_ratings"
     tbl.create_table_as(details(products), detail_table, bucket_by=(buckets, "product_id"))

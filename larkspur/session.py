@@ -30,6 +30,19 @@ def build_session(app_name: str = "larkspur", master: str | None = None,
     return builder.getOrCreate()
 
 
+def child_session(spark: SparkSession, conf: dict[str, str]) -> SparkSession:
+    """A session with the caller's SQL settings (time zone, state store provider, ...) and some of its own.
+
+    It shares the cluster, the catalog and saved tables; its settings change
+    nothing for other jobs.
+    """
+    child = spark.newSession()
+    for key, value in {**spark.conf.getAll, **conf}.items():
+        if key.startswith("spark.sql.") and child.conf.isModifiable(key):
+            child.conf.set(key, value)
+    return child
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

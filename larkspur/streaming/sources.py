@@ -5,25 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from larkspur.session import child_session
 from larkspur.sources.files import CSV_OPTIONS
 
 
-def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+def stream_session(spark: SparkSession, state_partitions: int | None = None, more_to_come: bool = False) -> SparkSession:
     """A child session for one streaming query, with its own state partition count.
 
     A stateful query keeps the shuffle partition count it started with (it is
     stored in the checkpoint), and every micro-batch runs one state-store task
     per partition; the count should follow the state's size, not a batch
-    default. The child session inherits the caller's SQL settings (time zone,
-    state store provider, ...) and shares the cluster, so setting the count
-    changes nothing for other jobs.
+    default.
+
+    After its last input Spark runs one more batch, without data, which closes
+    windows and moves the watermark on. A later run would then judge its first
+    rows by a newer watermark than one uninterrupted run does. With
+    ``more_to_come`` that batch is left out: the windows stay open until the
+    next run, and any number of runs give what a single one gives.
     """
-    child = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if key.startswith("spark.sql.") and child.conf.isModifiable(key):
-            child.conf.set(key, value)
-    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
-    return child
+    return child_session(spark, {
+        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(not more_to_come).lower()})
 
 
 def stream_csv(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None,

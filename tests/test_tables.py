@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from larkspur.operators import tables as tbl
@@ -90,6 +91,66 @@ def test_retail_table_definitions_read_back(spark, tables):
         assert {r["rows"] for r in by_table[name]} == {read_parquet(spark, table_path(tables, source)).count()}
 
 
+def test_a_load_that_fails_leaves_neither_half(spark, workdir):
+    table = tbl.create_table(spark, retail.CUSTOMERS, _db(spark, workdir))
+    rows = spark.createDataFrame([(c[0], c[1], c[2], c[3], c[4], None) for c in CUSTOMERS], SCHEMA)
+    tbl.insert_validated(rows, table, retail.CUSTOMERS, f"{workdir}/rejected")
+    # A text that is no number passes the rules of the table but not its types.
+    broken = rows.withColumn("customer_id", F.lit("x"))
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        tbl.insert_validated(broken, table, retail.CUSTOMERS, f"{workdir}/rejected")
+    assert spark.table(table).count() == 2 and spark.read.parquet(f"{workdir}/rejected").count() == 3
+    tbl.insert_validated(rows, table, retail.CUSTOMERS, f"{workdir}/rejected")
+    assert spark.table(table).count() == 4 and spark.read.parquet(f"{workdir}/rejected").count() == 6
+
+
+def test_deletes_and_updates_rewrite_only_matching_partitions(spark, workdir):
+    table = f"{_db(spark, workdir)}.items"
+    rows = spark.range(40).select("id", F.when(F.col("id") % 4 > 0, F.col("id") % 4).alias("part"), F.lit("old").alias("text"))
+    tbl.create_table_as(rows, table, partition_by=["part"])
+
+    def files():
+        spark.catalog.refreshTable(table)
+        found = {}
+        for part, name in spark.table(table).select("part", F.input_file_name()).distinct().collect():
+            found.setdefault(part, set()).add(name)
+        return found
+
+    before = files()
+    assert tbl.delete_rows(spark, table, F.col("id").isin(1, 5)) == 1
+    after = files()
+    assert after[1] != before.pop(1) and {k: v for k, v in after.items() if k != 1} == before
+    assert tbl.update_rows(spark, table, F.col("id") < 4, {"text": F.lit("new")}) == 3  # 1 is gone
+    assert files()[1] == after[1]
+    assert tbl.delete_rows(spark, table, (F.col("part") == 2) | F.col("part").isNull()) == 2  # whole partitions
+    spark.catalog.refreshTable(table)
+    assert {tuple(r) for r in spark.table(table).collect()} == {(i, "new" if i < 4 else "old", i % 4) for i in range(40) if i % 4 in (1, 3) and i not in (1, 5)}
+    assert tbl.delete_rows(spark, table, F.col("id") > 99) == 0
+    with pytest.raises(ValueError, match="partition columns"):
+        tbl.update_rows(spark, table, F.col("id") > 0, {"part": F.lit(1)})
+
+
+def test_an_added_column_is_null_in_old_rows(spark, workdir):
+    table = f"{_db(spark, workdir)}.people"
+    tbl.create_table_as(spark.createDataFrame([(1, "a")], "id long, name string"), table)
+    tbl.add_columns(spark, table, [tbl.ColumnSpec("phone", "decimal(14,1)", comment="It's new")])
+    spark.createDataFrame([(2, "b", 7)], "id long, name string, phone int").write.insertInto(table)
+    assert sorted((r["id"], r["name"], r["phone"] and int(r["phone"])) for r in spark.table(table).collect()) == [(1, "a", None), (2, "b", 7)]
+    assert tbl.describe_columns(spark, table).where("column_name = 'phone'").first()["column_comment"] == "It's new"
+
+
+def test_bucket_count_follows_the_source(spark, tables, workdir):
+    from larkspur.plans import products
+    from larkspur.sources.files import folder_bytes, table_path
+    source, counts = table_path(tables, "products"), []
+    for wanted in (1, 5):
+        db = _db(spark, f"{workdir}/{wanted}")
+        detail, _ = products.shred_job(spark, source, db, bucket_bytes=folder_bytes(spark, source) // wanted + 1)
+        found = spark.sql(f"DESCRIBE TABLE EXTENDED {detail}").where("col_name = 'Num Buckets'").first()["data_type"]
+        counts.append(int(found))
+    assert counts[0] == 1 and counts[1] == 5
+
+
 def test_job_reports_match_counts(spark, duck, tables, workdir):
     from larkspur.plans import products, wiki
     from larkspur.sources.files import table_path
