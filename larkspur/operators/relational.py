@@ -1,5 +1,4 @@
-"""Relational helpers: projection, predicates, counting, ordering, pivots,
-SQL over views."""
+"""Relational helpers: predicates, counting, ordering, SQL over views."""
 
 from __future__ import annotations
 
@@ -10,23 +9,6 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.session import unique_name
-
-
-def project(df: DataFrame, keep: Sequence[str] | None = None,
-            derive: Mapping[str, Column] | None = None,
-            rename: Mapping[str, str] | None = None,
-            drop: Sequence[str] = ()) -> DataFrame:
-    """Select, derive, rename and drop columns in one projection."""
-    out = df.select(*keep) if keep is not None else df
-    if derive:
-        out = out.withColumns(dict(derive))
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    if drop:
-        out = out.drop(*drop)
-    return out
-
 
 def where_like(df: DataFrame, col: str, pattern: str, ignore_case: bool = False,
                negate: bool = False) -> DataFrame:
@@ -36,13 +18,6 @@ def where_like(df: DataFrame, col: str, pattern: str, ignore_case: bool = False,
     return df.where(~test if negate else test)
 
 
-def count_where(df: DataFrame, **predicates: Column) -> DataFrame:
-    """One row: ``total`` rows and, per keyword, rows where its predicate is true."""
-    aggs = [F.count(F.lit(1)).alias("total")]
-    aggs += [F.count_if(F.coalesce(p, F.lit(False))).alias(name) for name, p in predicates.items()]
-    return df.agg(*aggs)
-
-
 def count_by(df: DataFrame, *keys: str | Column, name: str = "count") -> DataFrame:
     """Rows per key; NULL forms its own group. Partial counts are combined map-side."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
@@ -69,12 +44,6 @@ def first_n(df: DataFrame, n: int, order_by: Sequence[Column | str] | None = Non
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
-def pivot_series(df: DataFrame, index: str | Column, column: str, value: str,
-                 values: Sequence[str]) -> DataFrame:
-    """One row per ``index``, one column per listed ``column`` value holding the mean of ``value``."""
-    return df.groupBy(index).pivot(column, list(values)).agg(F.avg(value))
-
-
 def run_sql(spark: SparkSession, text: str, args: Mapping[str, object] | None = None,
             as_view: str | None = None, **views: DataFrame) -> DataFrame:
     """Run SQL over DataFrames registered under the given view names.
@@ -97,11 +66,6 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
 
 
-def temp_view(df: DataFrame, prefix: str = "view") -> str:
-    """Register ``df`` under a fresh unique view name and return the name."""
-    name = unique_name(prefix)
-    df.createOrReplaceTempView(name)
-    return name
 @contextlib.contextmanager
 def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
     """Keep a table that feeds several outputs for the duration of a block."""

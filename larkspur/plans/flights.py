@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from larkspur.functions import decimal_number, month_name, whole_number
 from larkspur.operators.layout import profile, resize
 from larkspur.operators.relational import count_by
-from larkspur.session import scratch_path
+from larkspur.operators.tables import create_database, create_table_as, delete_rows, update_rows
+from larkspur.session import scratch_path, unique_name
 from larkspur.sources import messages as msg
 from larkspur.sources.files import (
     read_csv,
@@ -194,6 +195,27 @@ def flight_year_partition_read(spark: SparkSession, tables: str, year: str = "20
     return read_year(spark, path, year)
 
 
+def correct_saved_flights(spark: SparkSession, table: str) -> dict[str, int]:
+    """Repair a saved table that is partitioned by Year; each step writes only the years it concerns.
+
+    Header lines that were loaded as rows are deleted, and carriers lose the
+    spaces around them. Reports the partitions that each step rewrote.
+    """
+    report = {"header_lines": delete_rows(spark, table, F.col("FlightDate") == "FlightDate"),
+              "carriers": update_rows(spark, table, F.col("Reporting_Airline") != F.trim("Reporting_Airline"),
+                                      {"Reporting_Airline": F.trim("Reporting_Airline")})}
+    log.info("flight corrections, partitions rewritten: %s", report)
+    return report
+
+
+def flight_table_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    name = unique_name("flights")
+    table = f"{create_database(spark, name, scratch_path(spark, name))}.flights"
+    create_table_as(read_flights(spark, tables), table, partition_by=["Year"])
+    correct_saved_flights(spark, table)
+    return spark.table(table).select(*FLIGHT_COLUMNS)
+
+
 def rewrite_csv(df: DataFrame, target: str, merged: int = 5, balanced: int = 10) -> None:
     """Two headered CSV copies: ``coalesced`` (at most ``merged`` files, no shuffle)
     and ``rebalanced`` (exactly ``balanced`` files of near-equal size)."""
@@ -358,6 +380,9 @@ FLIGHT_ROWS_SQL = f"SELECT {_ALL_COLUMNS} FROM flights"
 YEAR_LAYOUT_SQL = "SELECT " + ", ".join("nullif(Year, '') AS Year" if c == "Year" else c for c in FLIGHT_COLUMNS) + " FROM flights"
 YEAR_CARRIER_LAYOUT_SQL = "SELECT " + ", ".join(
     f"nullif({c}, '') AS {c}" if c in ("Year", "Reporting_Airline") else c for c in FLIGHT_COLUMNS) + " FROM flights"
+TABLE_CORRECTIONS_SQL = "SELECT " + ", ".join(
+    {"Year": "nullif(Year, '') AS Year", "Reporting_Airline": "trim(Reporting_Airline) AS Reporting_Airline"}.get(c, c)
+    for c in FLIGHT_COLUMNS) + " FROM flights WHERE FlightDate IS DISTINCT FROM 'FlightDate'"
 CSV_REWRITE_SQL = f"""
 SELECT 'coalesced' AS copy, {_ALL_COLUMNS} FROM flights
 UNION ALL SELECT 'rebalanced' AS copy, {_ALL_COLUMNS} FROM flights"""

@@ -2,7 +2,7 @@ r"""File sources and sinks with options shared between writer and reader.
 
 CSV is written and read with one option set, so a round trip is exact:
 headers are written and skipped per file, surrounding spaces survive (Spark's
-writer trims them by default), quotes are doubled as in RFC 4180, NULL is
+writer trims them by default), quotes are doubled and may hold line breaks as in RFC 4180, NULL is
 written as ``\N`` so it stays apart from an empty string, and timestamps keep
 microseconds and their offset.
 """
@@ -20,6 +20,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
     "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -63,8 +64,12 @@ def string_schema(columns: Sequence[str]) -> T.StructType:
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], schema: T.StructType | str | None = None,
-             header: bool = True, multiline: bool = False, **options: str) -> DataFrame:
-    """Read CSV; without a schema every column is a string (no inference pass)."""
+             header: bool = True, multiline: bool = True, **options: str) -> DataFrame:
+    """Read CSV; without a schema every column is a string (no inference pass).
+
+    A quoted value may hold line breaks, so each file is read by one task. If
+    none does, ``multiline=False`` lets several tasks share a large file.
+    """
     reader = spark.read.options(**{**CSV_OPTIONS, "header": str(header).lower(),
                                    "multiLine": str(multiline).lower(), **options})
     if schema is not None:

@@ -36,7 +36,7 @@ def test_csv_round_trip_keeps_spaces_quotes_empty_and_null(spark, workdir):
     rows = [(" lead", "trail ", 'q"uote', "a,b"), ("", None, "line\nbreak", "x")]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string")
     write_csv(df, f"{workdir}/csv")
-    back = read_csv(spark, f"{workdir}/csv", schema=df.schema, multiline=True)
+    back = read_csv(spark, f"{workdir}/csv", schema=df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
@@ -106,3 +106,29 @@ def test_reviews_are_reduced_per_business_before_the_label_join(spark, tables):
     join_at = plan.index("Join")
     assert re.search(r"keys=\[business_id#\d+\], functions=\[partial_count\(1\), partial_sum\(stars#\d+\)\]",
                      plan[join_at:])
+
+
+def test_quoted_line_breaks_do_not_split_records(spark, tables, workdir):
+    from pyspark.sql import functions as F
+
+    from larkspur.plans import bank
+    from larkspur.sources.files import write_csv
+    # Made-up: every third statement line and flight has a value of two lines.
+    txns = read_parquet(spark, table_path(tables, "bank_txns")).limit(60)
+    lines = txns.withColumn("transaction_details", F.when(F.length("transaction_details") % 3 == 0, F.lit('two\nlines, "quoted"\r\n')).otherwise(F.col("transaction_details")))
+    write_csv(lines, f"{workdir}/csv")
+    bank.land_csv(spark, f"{workdir}/csv", f"{workdir}/landed")
+    assert sorted(map(str, spark.read.parquet(f"{workdir}/landed").collect())) == sorted(map(str, lines.collect()))
+    trips = read_parquet(spark, table_path(tables, "flights")).where("Year = '2016'").select(*flights.FLIGHT_COLUMNS).withColumn("OriginCityName", F.lit("A\nB"))
+    flights.write_year_layout(trips, f"{workdir}/years")
+    assert sorted(map(str, flights.read_layout(spark, f"{workdir}/years").collect())) == sorted(map(str, trips.collect()))
+
+
+def test_reports_come_in_their_order(spark, tables):
+    carriers = [r["Reporting_Airline"] for r in flights.carrier_counts_since_year(spark, tables).collect()]
+    assert len(carriers) > 3 and carriers == sorted(carriers)
+    from larkspur.plans import sensors
+    windows = spark.createDataFrame([("b", 7, 1.0), ("a", 7, 2.0), ("c", 0, 3.0), ("a", 61, None)], "device_id string, s int, avg_temperature double").selectExpr(
+        "device_id", "timestamp_seconds(s) window_start", "timestamp_seconds(s + 5) window_end", "avg_temperature").repartition(4)
+    report = [(r["window_start_text"][-5:], r["device_id"]) for r in sensors.window_report(windows).collect()]
+    assert report == [("00:00", "c"), ("00:07", "a"), ("00:07", "b"), ("01:01", "a")]

@@ -21,6 +21,7 @@ CASES = [
     (fx.fx_rates_landing, fx.RATES_LANDING_SQL),
     (fx.fx_error_routing, fx.ERROR_ROUTING_SQL),
     (fx.fx_backfill, fx.BACKFILL_SQL),
+    (fx.fx_fetch_log, fx.FETCH_LOG_SQL),
     (bank.bank_txn_conversion, bank.CONVERSION_SQL),
     (bank.bank_missing_currency_split, bank.MISSING_CURRENCY_SPLIT_SQL),
     (bank.bank_monthly_sgd_totals, bank.MONTHLY_TOTALS_SQL),
@@ -34,6 +35,7 @@ CASES = [
     (flights.flight_year_carrier_partitions, flights.YEAR_CARRIER_LAYOUT_SQL),
     (flights.flight_repartitioned_write, flights.YEAR_LAYOUT_SQL),
     (flights.flight_year_partition_read, flights.YEAR_PARTITION_READ_SQL),
+    (flights.flight_table_corrections, flights.TABLE_CORRECTIONS_SQL),
     (flights.carrier_counts_since_year, flights.CARRIER_COUNTS_SQL),
     (flights.flight_topic_publish, flights.TOPIC_PUBLISH_SQL),
     (flights.flight_topic_relay, flights.TOPIC_RELAY_SQL),
@@ -54,12 +56,14 @@ CASES = [
     (products.order_lines_with_products, products.ORDER_LINES_WITH_PRODUCTS_SQL),
     (retail.shopper_split_name, retail.SPLIT_NAME_SQL),
     (retail.shopper_email_suffix, retail.EMAIL_SUFFIX_SQL),
+    (retail.shopper_emails_to_repair, retail.EMAILS_TO_REPAIR_SQL),
     (retail.shopper_phone_fraction, retail.PHONE_FRACTION_SQL),
     (retail.shopper_phone_length, retail.PHONE_LENGTH_SQL),
     (retail.shopper_names_from_email, retail.NAMES_FROM_EMAIL_SQL),
     (retail.shopper_cleanse, retail.CLEANSE_SQL),
     (retail.shopper_contact_length_profile, retail.CONTACT_LENGTH_PROFILE_SQL),
     (retail.retail_insert_validated, retail.INSERT_VALIDATED_SQL),
+    (retail.retail_add_contact_column, retail.ADD_CONTACT_SQL),
     (retail.retail_truncate_reload, retail.TRUNCATE_RELOAD_SQL),
     (sensors.sensor_late_readings, sensors.LATE_READINGS_SQL),
     (sensors.sensor_area_hourly_stats, sensors.AREA_HOURLY_STATS_SQL),

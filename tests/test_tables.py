@@ -164,3 +164,11 @@ def test_job_reports_match_counts(spark, duck, tables, workdir):
     report = products.delete_unshipped_job(spark, name, f"{workdir}/v2")
     before, after = duck.sql("SELECT count(*), count(shipment_id) FROM order_items").fetchall()[0]
     assert report == {"rows_before": before, "rows_after": after} and spark.table(name).count() == after
+
+
+def test_script_lines(spark):
+    # Made-up script lines: odd spacing and case, values in another order, a value of the wrong type, and lines that insert nothing.
+    lines = ["Insert Into ORDER_ITEMS(order_id,LINE_ITEM_ID, product_id)values( 1 ,2, NULL );", "insert into order_items (unit_price,order_id) values (3.50,x)",
+             "insert into orders (order_id) values (1);", "-- insert into order_items (order_id) values (1);", "", "truncate table order_items;", None]
+    rows = retail.script_rows(spark.createDataFrame([(x,) for x in lines], "value string"))
+    assert [tuple(map(str, r)) for r in rows.collect()] == [("1", "2", "None", "None", "None", "None"), ("None", "None", "None", "3.50", "None", "None")]
