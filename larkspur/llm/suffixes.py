@@ -9,16 +9,18 @@ Suffixes are first sorted in *runs*: neighbouring start points whose strings
 share the same leading token, the ``token``-byte gram with the smallest hash
 in them. Equal strings always pick the same token, so they meet in one place:
 
-1. Sampled splitters cut the order of leading tokens into ranges. Each task
-   packs its runs by range, keeping only the earliest of equal ones, so a
-   passage with very many copies arrives once a task.
+1. Sampled splitters cut the order of leading tokens, and of the runs under a
+   token that very many share, into ranges. Each task packs its runs by range,
+   keeping only the earliest of equal ones, so a passage with very many copies
+   arrives once a task.
 2. Each range is sorted by multikey quicksort. A run equal to an earlier
    neighbour repeats as a whole. A run that only shares its token with
    different neighbours may still repeat in part.
 3. Only those runs are cut into single suffixes and go through the same sort.
 
-Ranges cut between leading tokens, so equal suffixes never lie on two sides of
-a boundary and the last suffix of a range differs from the first of the next.
+Equal runs never lie on two sides of a boundary. Different runs of one token
+may, and since neither range sees the other's, runs with a boundary's token
+always go on to step 3.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ from larkspur.llm.arrays import pack, packed_schema, small_batches, unpack
 from larkspur.llm.text_arrays import SpanHash, mix, slices, text_bytes
 from larkspur.session import scratch_path
 
-#: Documents whose leading tokens place the splitters.
-SAMPLED_DOCUMENTS = 2000
+#: Sampled runs behind each range.
+SAMPLED_RUNS = 16
 #: Suffixes that a task gathers before it packs them by range.
 GATHERED = 1 << 19
 #: Text bytes in a bucket of documents on average; a call holds one whole bucket.
@@ -45,7 +47,7 @@ BUCKET_BYTES = 8 << 20
 #: Low bits of a gram's rank that hold its place.
 _PLACE = np.uint64((1 << 28) - 1)
 #: What travels with a run of suffixes: leading token, hash of its text, document, first start, number of starts.
-_RUN = {"token": np.uint64, "rest": np.uint32, "doc": np.int64, "start": np.int32, "count": np.int32}
+_RUN = {"token": np.uint64, "rest": np.uint64, "doc": np.int64, "start": np.int32, "count": np.int32}
 #: Bytes of a document that repeat (settled), or starts that may.
 _SPAN = {"doc": np.int64, "start": np.int32, "end": np.int32}
 
@@ -107,7 +109,7 @@ def suffix_runs(data: np.ndarray, starts: np.ndarray, width: int, token: int) ->
     count = end - begin + 1
     text = np.searchsorted(starts, begin, side="right") - 1
     rest = mix(strings[begin] * np.uint64(3) + mix(strings[end] + count.astype(np.uint64)))
-    return grams[_PLACE - (lead[begin] & _PLACE)], rest >> np.uint64(32), text, begin - starts[text], count
+    return grams[_PLACE - (lead[begin] & _PLACE)], rest, text, begin - starts[text], count
 
 
 def document_bucket(doc: np.ndarray, buckets: int) -> np.ndarray:
@@ -126,15 +128,24 @@ def _flagged(batches: Iterator[pa.RecordBatch], settled: bool) -> Iterator[pa.Re
         yield batch.append_column("settled", pa.array([settled] * batch.num_rows))
 
 
+def _ranges(runs: np.ndarray, splitters: np.ndarray) -> np.ndarray:
+    """How many splitters come at or before each run; both are rows of leading token and hash of the text."""
+    both = np.concatenate([splitters, runs])
+    order = np.lexsort((np.arange(len(both)) >= len(splitters), both[:, 1], both[:, 0]))
+    before = np.empty(len(both), np.int64)
+    before[order] = np.cumsum(order < len(splitters))
+    return before[len(splitters) :]
+
+
 def _deal(parts: Iterable[dict[str, np.ndarray]], splitters: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Pack runs by range. Of equal runs only the earliest competes; the task's others are settled and spread evenly."""
     def packed(held: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         runs = {k: np.concatenate([p[k] for p in held]).astype(t) for k, t in _RUN.items()}
         order, same = multikey_sort([runs["token"], runs["rest"], runs["doc"], runs["start"]])
         first, again = np.sort(order[same < 2]), np.sort(order[same >= 2])  # in text order, which compresses
-        ranges = np.searchsorted(splitters, runs["token"][first], side="right")
+        ranges = _ranges(np.column_stack([runs["token"][first], runs["rest"][first]]), splitters)
         yield from _flagged(pack(ranges, {k: v[first] for k, v in runs.items()}), False)
-        again = {k: v[again] for k, v in runs.items()} | {"token": np.empty(0, np.uint64), "rest": np.empty(0, np.uint32)}
+        again = {k: v[again] for k, v in runs.items()} | {"token": np.empty(0, np.uint64), "rest": np.empty(0, np.uint64)}
         yield from _flagged(pack(document_bucket(again["doc"], buckets), again), True)
 
     held, n = [], 0
@@ -148,18 +159,18 @@ def _deal(parts: Iterable[dict[str, np.ndarray]], splitters: np.ndarray, buckets
         yield from packed(held)
 
 
-def _compare(width: int, buckets: int, last: bool) -> Callable[[pa.Table], pa.Table]:
-    """Sort one range of suffixes and tell which repeat; unless this is the last sort, also which may in part."""
+def _compare(width: int, buckets: int, cut: np.ndarray | None) -> Callable[[pa.Table], pa.Table]:
+    """Sort one range of suffixes and tell which repeat; with the tokens that boundaries cut, also which may in part."""
     def compare(table: pa.Table) -> pa.Table:
         settled, competing = table.filter(table.column("settled")), table.filter(pc.invert(table.column("settled")))
         runs, same = _sorted({k: unpack(competing, k, t) for k, t in _RUN.items()})
         again = same >= 2
         spans = [_spans(runs, again, width - 1, buckets, True), _spans({k: unpack(settled, k, _RUN[k]) for k in ("doc", "start", "count")}, slice(None), width - 1, buckets, True)]
-        if not last:
+        if cut is not None:
             # Different runs under one token: all the earliest ones of that token compete again, start by start.
             group = np.cumsum(same == 0)
             several = np.bincount(group[~again]) > 1
-            spans.append(_spans(runs, several[group] & ~again, 0, buckets, False))
+            spans.append(_spans(runs, (several[group] | np.isin(runs["token"], cut)) & ~again, 0, buckets, False))
         return pa.Table.from_batches([b for s in spans for b in s], schema=_SPAN_ARROW)
 
     return compare
@@ -203,7 +214,7 @@ def repeated_spans(docs: DataFrame, buckets: int, width: int = 100, token: int =
     small_batches(spark)
     splitters = _splitters(docs, width, token, buckets)
     # A single suffix is placed by the hash of its whole string, not by the smallest of many: those spread evenly.
-    even = np.arange(1, buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets)
+    even = np.column_stack([np.arange(1, buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets), np.zeros(buckets - 1, np.uint64)])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found() -> Iterator[dict[str, np.ndarray]]:
@@ -222,16 +233,16 @@ def repeated_spans(docs: DataFrame, buckets: int, width: int = 100, token: int =
                 text = np.searchsorted(starts, at, side="right") - 1
                 hashes = SpanHash(data)
                 rest = hashes(at, at + width // 2) * np.uint64(3) + hashes(at + width // 2, at + width)
-                yield {"token": hashes(at, at + width), "rest": rest >> np.uint64(32), "doc": part.column("doc").to_numpy()[text], "start": at - starts[text], "count": np.ones(len(at))}
+                yield {"token": hashes(at, at + width), "rest": rest, "doc": part.column("doc").to_numpy()[text], "start": at - starts[text], "count": np.ones(len(at))}
 
         return pa.Table.from_batches(_deal(found(), even, buckets), schema=_RUN_ARROW)
 
     first = scratch_path(spark, "repeated-runs")
-    docs.select("doc", "text").mapInArrow(runs, _RUN_SCHEMA).groupBy("bucket").applyInArrow(_compare(width, buckets, False), _SPAN_SCHEMA).write.parquet(first)
+    docs.select("doc", "text").mapInArrow(runs, _RUN_SCHEMA).groupBy("bucket").applyInArrow(_compare(width, buckets, np.unique(splitters[:, 0])), _SPAN_SCHEMA).write.parquet(first)
     spans = spark.read.schema(_SPAN_SCHEMA).parquet(first)
     open_runs = spans.where("not settled").groupBy("bucket")
     alone = bucketed(docs, buckets).groupBy("bucket").cogroup(open_runs).applyInArrow(single, _RUN_SCHEMA)
-    rest = alone.groupBy("bucket").applyInArrow(_compare(width, buckets, True), _SPAN_SCHEMA)
+    rest = alone.groupBy("bucket").applyInArrow(_compare(width, buckets, None), _SPAN_SCHEMA)
     return spans.where("settled").unionByName(rest).drop("settled")
 
 
@@ -241,17 +252,27 @@ _RUN_ARROW = pa.schema([("bucket", pa.int32()), *((k, pa.binary()) for k in _RUN
 
 
 def _splitters(docs: DataFrame, width: int, token: int, buckets: int) -> np.ndarray:
-    """Leading tokens that cut their order into ranges of about equal weight, from a bounded sample of documents."""
+    """Runs that cut their order into ranges of about equal weight, as rows of leading token and hash of the text.
+
+    The sample grows with the number of ranges; documents give more runs each
+    where there are few.
+    """
+    rows, wanted = max(docs.count(), 1), SAMPLED_RUNS * buckets
+    each = wanted // rows + 1
+
     def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            lead, _, text, _, _ = suffix_runs(*text_bytes(part.column("text")), width, token)
-            _, first = np.unique(text, return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(lead[first].view(np.int64))], names=["lead"])
+            lead, rest, text, _, _ = suffix_runs(*text_bytes(part.column("text")), width, token)
+            _, first, n = np.unique(text, return_index=True, return_counts=True)
+            steps = text * each + (np.arange(len(text)) - np.repeat(first, n)) * each // np.repeat(n, n)
+            chosen = np.flatnonzero(np.diff(steps, prepend=-1))  # as many from each document, evenly apart
+            yield pa.RecordBatch.from_arrays([pa.array(x[chosen].view(np.int64)) for x in (lead, rest)], names=["lead", "rest"])
 
-    rows = docs.count()
-    sample = docs.sample(min(1.0, SAMPLED_DOCUMENTS / max(rows, 1)), seed=1).select("text").mapInArrow(leads, "lead long")
-    found = np.sort(sample.toPandas()["lead"].to_numpy(np.int64).view(np.uint64))
-    return np.unique(found[np.arange(1, buckets) * len(found) // buckets]) if len(found) else np.empty(0, np.uint64)
+    sample = docs.sample(min(1.0, wanted / each / rows), seed=1).select("text").mapInArrow(leads, "lead long, rest long")
+    found = sample.toArrow()
+    found = np.column_stack([found.column(c).to_numpy().astype(np.int64).view(np.uint64) for c in ("lead", "rest")])
+    found = found[np.lexsort((found[:, 1], found[:, 0]))]
+    return np.unique(found[np.arange(1, buckets) * len(found) // buckets], axis=0) if len(found) else np.empty((0, 2), np.uint64)
 
 
 def bucketed(docs: DataFrame, buckets: int) -> DataFrame:
@@ -267,10 +288,13 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Returns ``doc`` (the id), ``kept`` (the remaining bytes, joined),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs). A null
     text counts as empty; texts under ``width`` bytes lose nothing; an empty
-    table gives an empty result. Ids must be unique and not null. A cut can
-    fall inside a character, so ``kept`` is binary.
+    table gives an empty result. Rows without an id have no place in the order:
+    they lose nothing, and others lose nothing for them. Other ids must be
+    unique. A cut can fall inside a character, so ``kept`` is binary.
     """
-    rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("binary").alias("text"))
+    every = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).cast("binary").alias("text"))
+    rows, text = every.where("doc is not null"), F.coalesce("text", F.lit(b""))
+    whole = every.where("doc is null").select("doc", text.alias("kept"), F.octet_length(text).cast("long"), *[F.lit(0).cast("long")] * 2)
     # The volume of text sets the number of buckets, so the packed rows between them do not grow with the partitions.
     buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
 
@@ -290,7 +314,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return pa.Table.from_batches(out, schema=_KEPT)
 
     return bucketed(rows, buckets).groupBy("bucket").cogroup(repeated_spans(rows, buckets, width, token).groupBy("bucket")).applyInArrow(
-        cut, "doc long, kept binary, n_bytes long, n_removed long, n_spans long")
+        cut, "doc long, kept binary, n_bytes long, n_removed long, n_spans long").union(whole)
 
 
 _KEPT = pa.schema([("doc", pa.int64()), ("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])

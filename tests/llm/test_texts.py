@@ -77,6 +77,44 @@ def test_repeated_bytes_go_and_all_others_stay(docs, nothing, monkeypatch, bucke
     assert suffixes.remove_repeats(nothing).count() == 0
 
 
+def leading_phrase() -> bytes:
+    """40 made-up letters whose hash is so small that they lead nearly every run that holds them."""
+    letters = np.random.default_rng(3).integers(97, 123, 400_000, np.uint8)
+    return letters[(at := int(np.argmin(suffixes.SpanHash(letters).windows(40)))) : at + 40].tobytes()
+
+
+def different_around(phrase: bytes, n: int) -> np.ndarray:
+    """``n`` texts of 160 bytes that share only the phrase in their middle."""
+    texts = np.random.default_rng(4).integers(97, 123, (n, 160), np.uint8)
+    texts[:, 60:100] = np.frombuffer(phrase, np.uint8)
+    return texts
+
+
+def test_half_a_million_runs_under_one_string_stay_apart():
+    phrase, n = leading_phrase(), 500_000
+    texts = different_around(phrase, n)
+    token, rest, _, _, _ = suffixes.suffix_runs(texts.ravel(), np.arange(n + 1) * 160, 100, 40)
+    under = token == suffixes.SpanHash(np.frombuffer(phrase, np.uint8)).windows(40)[0]
+    assert under.sum() > n * 0.9 and len(np.unique(rest[under])) == under.sum()
+
+
+def test_a_phrase_in_every_text_removes_nothing_and_is_split(spark, monkeypatch):
+    texts = [t.tobytes().decode() for t in different_around(leading_phrase(), 3000)]
+    monkeypatch.setattr(suffixes, "BUCKET_BYTES", 20_000)
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id long, text string")
+    rows = suffixes.remove_repeats(docs).collect()
+    assert len(rows) == 3001 and all(r["n_removed"] == 0 and len(r["kept"]) == 160 for r in rows)
+    splitters = suffixes._splitters(docs.select(F.col("doc_id").alias("doc"), F.col("text").cast("binary")), 100, 40, 24)
+    assert len(splitters) == 23 and len(np.unique(splitters[:, 0])) < 12
+
+
+def test_ranges_follow_the_volume(spark):
+    texts = [t.tobytes() for t in different_around(b"a" * 40, 4000)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc long, text binary")
+    for wanted in (10, 4000):
+        assert 0.9 * wanted <= len(suffixes._splitters(docs, 100, 40, wanted)) + 1 <= wanted
+
+
 def test_multikey_sort_orders_like_a_full_sort():
     draw = np.random.default_rng(1)
     keys = [draw.integers(0, n, 500) for n in (3, 4, 50)]
