@@ -188,7 +188,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     Returns ``doc``, ``item``, ``share`` (of the item's windows) and
     ``changed`` (whether numbers, names or units differ). Null and empty texts
-    match nothing. An item without a usable window has to occur word by word.
+    match nothing; long ones are searched from end to end. A window that a
+    document repeats counts once. An item without a usable window has to occur
+    word by word.
     Repeated rows count once; either table may be empty.
     """
     small_batches(docs.sparkSession)
@@ -202,11 +204,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     sizes = items.groupBy("item", "openers").agg(F.countDistinct("item_at").alias("windows"))
     found = template_windows(texts, marked)
     lined_up = found.join(items, ["openers", "window"]).groupBy(F.col("id").alias("doc"), "item", "openers", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.countDistinct("item_at").alias("matched"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("slots"))
+        F.collect_set("item_at").alias("matched"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("slots"))
     agree = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item_slots"])))
     changed = F.exists("slots", lambda s: s["item_slots"] != s["slots"])
-    pairs = lined_up.where(agree).groupBy("doc", "item", "openers").agg(F.sum("matched").alias("matched"), F.max(changed).alias("changed")).join(sizes, ["item", "openers"])
-    share = F.least(F.lit(1.0), F.col("matched") / F.col("windows"))
+    # A window of the item counts once, however many places of the document have it.
+    windows = lined_up.where(agree).select("doc", "item", "openers", changed.alias("changed"), F.explode("matched").alias("item_at"))
+    pairs = (windows.groupBy("doc", "item", "openers", "item_at").agg(F.max("changed").alias("changed")).groupBy("doc", "item", "openers")
+             .agg(F.count("*").alias("matched"), F.max("changed").alias("changed")).join(sizes, ["item", "openers"]))
+    share = F.col("matched") / F.col("windows")
     best = pairs.groupBy("doc", "item").agg(F.max(F.struct(share.alias("share"), "changed")).alias("best"))
     leaks = best.select("doc", "item", "best.share", "best.changed").where(F.col("share") >= SHARE)
     if not lengths:

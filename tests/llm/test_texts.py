@@ -125,6 +125,27 @@ def test_multikey_sort_orders_like_a_full_sort():
     assert same[1:].tolist() == shared
 
 
+def test_shares_equal_counting_windows(spark):
+    # Made-up questions in small letters without slots, so that windows are plain runs of eight words.
+    draw = random.Random(9)
+    words = [f"w{''.join(draw.choices('abcdefgh', k=4))}" for _ in range(400)]
+    items = {i: draw.sample(words, 25) for i in range(6)}
+    docs = {i: draw.sample(words, 60) for i in range(8)}
+    docs[0] = docs[0] + items[0][:8] * 12  # one window, twelve times
+    docs[1] = docs[1][:30] + items[1][:20] + docs[1][30:] + items[1][10:]  # two overlapping halves
+    docs[2] = items[2][5:17] + docs[2]
+    docs[3] = items[3] * 40
+
+    def windows(text):
+        return {tuple(text[i : i + 8]) for i in range(len(text) - 7)}
+
+    expected = {(d, i): len(windows(items[i]) & windows(docs[d])) / len(windows(items[i])) for d in docs for i in items}
+    rows = [spark.createDataFrame([(i, " ".join(t)) for i, t in table.items()], schema) for table, schema in (
+        (docs, "doc_id long, text string"), (items, "item_id long, text string"))]
+    got = {(r["doc"], r["item"]): r["share"] for r in decontaminate.find_leaks(*rows).collect()}
+    assert got == {pair: pytest.approx(share) for pair, share in expected.items() if share >= decontaminate.SHARE} and set(got) == {(1, 1), (3, 3)}
+
+
 @pytest.mark.parametrize("n,percent", [(5, 80), (4, 85), (1, 50)])
 def test_linked_groups_equal_all_pairs(docs, nothing, n, percent):
     sets = {}
