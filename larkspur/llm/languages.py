@@ -14,9 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larkspur.llm.arrays import small_batches
 from larkspur.llm.text_arrays import slices, text_bytes
+from larkspur.session import unique_name
 
 #: Bytes in an n-gram and hashed n-grams that a language has; the model holds this many numbers for each language.
 N, GRAMS = 4, 1 << 16
@@ -116,22 +118,22 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text_column:
     """
     langs, chances = model
     docs = docs.drop("lang_pred", "score")
-    rows = docs.withColumn("_letters", F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)))
+    letters = unique_name("letters")
+    rows = docs.withColumn(letters, F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False)))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text_column):
             for at in range(0, part.num_rows, 1 << 16):
                 piece = part.slice(at, 1 << 16)
-                known = piece.column("_letters").to_numpy(zero_copy_only=False) & (len(langs) > 0)
+                known = piece.column(letters).to_numpy(zero_copy_only=False) & (len(langs) > 0)
                 shares = mixtures(*text_bytes(piece.column(text_column)), chances)
                 shares[shares.sum(axis=1) == 0] = 1 / max(1, len(langs))
                 best = shares.argmax(axis=1) if len(langs) else np.zeros(len(known), int)
                 score = np.where(known, shares.max(axis=1, initial=0), 0).clip(0, 1).astype(float)
                 names = pa.array([langs[i] if k else "und" for i, k in zip(best.tolist(), known.tolist(), strict=True)], pa.string())
-                yield piece.drop_columns(["_letters"]).append_column("lang_pred", names).append_column("score", pa.array(score))
+                yield piece.drop_columns([letters]).append_column("lang_pred", names).append_column("score", pa.array(score))
 
-    schema = ", ".join([*(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema), "lang_pred string, score double"])
-    return rows.mapInArrow(name, schema)
+    return rows.mapInArrow(name, T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Each document's ids are cut at multiples of the length; what is left over at
 its end shares a sequence with other ends. Documents fall into random groups,
-and each group is packed alone: pieces go by decreasing length into the first
-sequence with room, which a tournament tree over the free room finds in
-logarithmic time.
+as many as their volume needs, and each group is packed alone: pieces go by
+decreasing length into the first sequence with room, which a tournament tree
+over the free room finds in logarithmic time. Pieces that fill a sequence gain
+nothing from company, so those of a long document go to all groups.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from larkspur.llm.arrays import small_batches
 from larkspur.llm.text_arrays import slices, text_bytes
 from larkspur.llm.tokens import WordTokens
 
-#: Documents packed together on average: enough for well-filled sequences, few enough for one task's memory.
-GROUP = 2000
+#: Text bytes of the documents packed together on average: enough for well-filled sequences, few enough for one task's memory.
+GROUP_BYTES = 4 << 20
 
 _PIECE = "doc long, start long, length int, ids binary, doc_tokens long"
 _COLUMNS = ["doc", "start", "length", "ids", "doc_tokens"]
@@ -81,8 +82,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", t
     """
     small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    groups = docs.count() // GROUP + 1
-    pieces = token_pieces(rows, tokenizer, capacity, end_id).withColumn("group", F.pmod(F.xxhash64("doc", "start"), F.lit(groups)))
+    # An empty text still takes an id and a row.
+    groups = (rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0) // GROUP_BYTES + 1
+    whole = F.when(F.col("length") == capacity, F.col("start"))
+    pieces = token_pieces(rows, tokenizer, capacity, end_id).withColumn("group", F.pmod(F.xxhash64("doc", whole), F.lit(groups)))
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc", "ascending"), ("start", "ascending"), ("ids", "ascending")])

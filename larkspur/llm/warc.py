@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from larkspur.llm.arrays import small_batches
 from larkspur.session import scratch_path
 
-#: Records in one archive file at most.
-RECORDS_PER_FILE = 5000
+#: Payload bytes in one archive file on average, since a file is read as one value; and its records at most.
+FILE_BYTES, RECORDS_PER_FILE = 256 << 20, 5000
 #: Bytes decompressed at a time.
 CHUNK = 1 << 16
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RECORD = "record_id long, url string, type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+_RECORD = "record_id long, url string, type string, refers_to long, payload_bytes long, payload_digest string, payload binary, urn string"
 
 
 def _digest(data: bytes) -> str:
@@ -83,8 +83,10 @@ def write_archives(pages: DataFrame, path: str, id_column: str = "page_id", url_
             made = [record(*row, date) for row in zip(*(batch.column(c).to_pylist() for c in ("id", "url", "payload", "first")), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array([m.removesuffix(b"\0") if len(m) and m[-1] == 0 else m for m in made], pa.binary())], names=["member"])
 
+    n, volume = pages.agg(F.count("*"), F.sum(F.octet_length(html_column))).first()
+    records = max(1, min(RECORDS_PER_FILE, FILE_BYTES * n // max(volume or 0, 1)))
     (rows.mapInArrow(members, "member binary").select(F.col("member").cast("string"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", records).text(path))
 
 
 def _blocks(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -113,30 +115,50 @@ def _blocks(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         yield head, bytes(held[:size])
 
 
+def _checked(head: dict[str, str], name: str, data: bytes) -> str | None:
+    """The digest that a header states, if any; one by SHA-1 must be that of the data."""
+    algorithm, _, digest = head.get(name, "").partition(":")
+    if algorithm.lower() == "sha1" and digest != _digest(data):
+        raise ValueError(f"{name} of {head.get('warc-record-id')} differs")
+    return digest or None
+
+
 def parse_archive(archive: bytes) -> Iterator[tuple]:
     """The records of one archive as rows; wrong digests and lengths raise an error."""
-    number = lambda urn: int(urn.removeprefix("<urn:page:").removesuffix(">"))
+    def number(urn: str | None) -> int | None:
+        found = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+        return found and int(found[1])
+
     for head, block in _blocks(archive):
-        if head["warc-block-digest"] != f"sha1:{_digest(block)}":
-            raise ValueError(f"block digest of {head['warc-record-id']} differs")
-        http, _, payload = block.partition(b"\r\n\r\n")
-        size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
-        digest, revisit = head["warc-payload-digest"].removeprefix("sha1:"), head["warc-type"] == "revisit"
-        if not revisit and (digest != _digest(payload) or size != len(payload)):
-            raise ValueError(f"payload digest of {head['warc-record-id']} differs")
-        url = head.get("warc-target-uri")
-        yield (number(head["warc-record-id"]), None if url is None else _plain_value(url), head["warc-type"],
-               number(head["warc-refers-to"]) if revisit else None, size, digest, None if revisit else payload)
+        _checked(head, "warc-block-digest", block)
+        kind, url, urn = head.get("warc-type"), head.get("warc-target-uri"), head.get("warc-record-id")
+        payload, size, digest, refers_to = block, len(block), None, None
+        if head.get("content-type", "").startswith("application/http"):
+            http, _, payload = block.partition(b"\r\n\r\n")
+            stated = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
+            size = int(stated[1]) if stated else len(payload)
+            if kind == "revisit":
+                payload, refers_to = None, number(head.get("warc-refers-to"))
+                digest = head.get("warc-payload-digest", "").partition(":")[2] or None
+            elif stated and size != len(payload):
+                raise ValueError(f"payload length of {urn} differs")
+            elif stated:  # otherwise the payload may be coded in chunks, and its digest is of another form
+                digest = _checked(head, "warc-payload-digest", payload)
+        yield number(urn), None if url is None else _plain_value(url), kind, refers_to, size, digest, payload, urn
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record under ``path``: its id, URL, type, the record it refers to, and the payload with its size and digest.
 
     A revisit has no payload of its own (null); size and digest are those of
-    the full payload. An archive that is cut off or altered stops the read.
+    the full payload. Archives of other writers can be read too, if each
+    record is a gzip member: ``urn`` names any record, while ``record_id`` and
+    ``refers_to`` are null unless ``write_archives`` gave them; records that
+    are no HTTP message, such as ``warcinfo``, have their block as payload. An
+    archive that is cut off or altered stops the read.
     """
-    fields = ["record_id", "url", "type", "refers_to", "payload_bytes", "payload_digest", "payload"]
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+    fields = ["record_id", "url", "type", "refers_to", "payload_bytes", "payload_digest", "payload", "urn"]
+    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.string()]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +172,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=fields)
 
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content").mapInArrow(read, _RECORD)
+    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(read, _RECORD)
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:

@@ -69,6 +69,29 @@ def test_archives_round_trip(spark, workdir):
         assert gzip.decompress(part.read_bytes()).startswith(b"WARC/1.1\r\n")
 
 
+def test_archives_of_other_writers(spark, workdir):
+    def member(kind: str, block: bytes, *more: str) -> bytes:
+        head = [f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:12>", f"Content-Length: {len(block)}", *more]
+        return gzip.compress("WARC/1.0\r\n{}\r\n\r\n".format("\r\n".join(head)).encode() + block + b"\r\n\r\n")
+
+    http = "Content-Type: application/http; msgtype=response"
+    records = [member("warcinfo", b"software: x"), member("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n1\r\na", http, "WARC-Payload-Digest: sha1:X"),
+               member("response", b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nhi", http, "WARC-Block-Digest: md5:1"), member("revisit", b"", "WARC-Refers-To: <urn:uuid:1>")]
+    Path(f"{workdir}/foreign").mkdir()
+    Path(f"{workdir}/foreign/crawl.warc.gz").write_bytes(b"".join(records))
+    got = [(r["type"], r["record_id"], r["payload_bytes"], bytes(r["payload"]), r["urn"]) for r in warc.read_archives(spark, f"{workdir}/foreign").collect()]
+    assert got == [(t, None, len(p), p, "<urn:uuid:12>") for t, p in (("warcinfo", b"software: x"), ("response", b"1\r\na"), ("response", b"hi"), ("revisit", b""))]
+    empty = spark.createDataFrame([], SCHEMA)
+    warc.write_archives(empty, f"{workdir}/none")
+    assert warc.read_archives(spark, f"{workdir}/none").count() == 0
+
+
+def test_large_pages_spread_over_files(spark, workdir, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 10_000)
+    warc.write_archives(spark.createDataFrame([(i, None, str(i) * 4000) for i in range(10)], SCHEMA).coalesce(1), f"{workdir}/archives")
+    assert len(list(Path(f"{workdir}/archives").glob("part-*"))) == 5 and warc.read_archives(spark, f"{workdir}/archives").count() == 10
+
+
 def test_altered_archives_are_refused():
     good = warc.record(1, "u", b"payload", None, "2020-01-01T00:00:00Z")
     assert next(warc.parse_archive(good))[6] == b"payload"

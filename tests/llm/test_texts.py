@@ -288,6 +288,22 @@ def test_texts_without_any_language_label_stay(spark, docs, workdir):
     assert {r["doc_id"] for r in kept.select("doc_id").collect()} == TEXTS.keys() - {200, 201, 202, 205}
 
 
+def test_every_kept_text_gets_its_language(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    hidden = docs.withColumn("lang", F.when(F.col("doc_id") % 3 > 0, F.col("lang")))
+    kept = corpus_pipeline.keep_known_languages(spark, hidden, tables).join(docs.select("doc_id", F.col("lang").alias("true")), "doc_id").where("true is not null and doc_id % 3 = 0")
+    assert kept.agg(F.avg((F.col("lang") == F.col("true")).cast("int"))).first()[0] > 0.9
+
+
+def test_stages_take_extra_columns_and_empty_tables(spark, docs, nothing, workdir):
+    spark.createDataFrame([(1, TEXTS[3])], "item_id int, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    odd = docs.where("doc_id < 90 or doc_id > 199").select("*", F.lit(1).alias("rest"), F.lit("x").alias("score"), F.lit("y").alias("letters"), F.struct(F.lit(2).alias("a b")).alias("kept"))
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, nothing, workdir).count() == 0
+        result = stage(spark, odd, workdir)
+        assert result.count() > 0 and ("sequence_id" in result.columns or result.columns == odd.columns)
+
+
 def test_digest_query_matches_the_kept_bytes(spark, tables):
     rows = suffixes.repeated_text_removal(spark, tables).join(
         suffixes.remove_repeats(spark.read.parquet(f"{tables}/documents.parquet")).select(F.col("doc").alias("doc_id"), "kept"), "doc_id").collect()
