@@ -14,19 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.llm import decontaminate, languages, packing, shingle_join, suffixes
-from larkspur.session import scratch_path
+from larkspur.session import scratch_path, unique_name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose text has an identifiable language; others (no text, no letters) go.
+    """Documents whose text has an identifiable language, with that language in ``lang``; others (no text, no letters) go.
 
-    Without any labelled document no language can be told, and all texts with a letter stay.
+    The labels teach the languages, and every text gets its own, labelled or
+    not. Without any label none can be told, and texts with a letter stay as
+    they are. Equal texts get equal languages; other columns stay.
     """
     model = languages.fit(docs.where("lang is not null"))
     if not model[0]:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    named = languages.identify(docs.select("doc_id", "text"), model)
-    return docs.join(named.where("lang_pred = 'und'").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    named = languages.identify(docs, model).where("lang_pred != 'und'")
+    return named.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -38,12 +40,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without text that earlier ones have; a document goes if nothing is left of it.
 
-    A character that a cut divides becomes U+FFFD.
+    What a cut leaves of a character that it divides goes too. Of equal texts
+    the one with the smallest id stays whole.
     """
-    kept = suffixes.remove_repeats(docs).where("n_removed > 0").select(F.col("doc").alias("doc_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"))
-    text = F.coalesce("rest", "text")
-    cut = docs.join(kept, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest")))
-    return cut.where("rest is null or trim(rest) != ''").select(docs.columns)
+    rest = unique_name("rest")
+    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    kept = suffixes.remove_repeats(docs).where("n_removed > 0").select(F.col("doc").alias("doc_id"), left.alias(rest))
+    n_chars = F.when(F.col(rest).isNull(), F.col("n_chars")).otherwise(F.length(rest))
+    cut = docs.join(kept, "doc_id", "left").withColumn("n_chars", n_chars).withColumn("text", F.coalesce(rest, "text"))
+    return cut.where(F.col(rest).isNull() | (F.trim(rest) != "")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
