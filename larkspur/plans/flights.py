@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions import decimal_number, month_name, whole_number
@@ -27,6 +27,7 @@ from larkspur.sources.files import (
     string_schema,
     table_path,
     write_csv,
+    write_parquet,
     write_partitioned,
 )
 from larkspur.sources.jdbc import read_jdbc, read_jdbc_query, write_jdbc
@@ -143,6 +144,66 @@ def flight_top_departure_delays(spark: SparkSession, tables: str, k: int = 10) -
     return top_departure_delays(read_flights(spark, tables), k)
 
 
+# ------------------------------------------------------------- clean table
+
+CLEAN_SCHEMA = ("id string, flight_date date, carrier string, origin string, dest string, dep_delay double, arr_delay double, "
+                "distance double, cancelled boolean, year int")
+
+
+def plain_number(name: str) -> Column:
+    """Digits with an optional minus and decimal part, between spaces, as a double; else NULL."""
+    text = F.trim(name)
+    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), text.try_cast("double"))
+
+
+def flight_date() -> Column:
+    """The date of a row, where it is a real one written yyyy-MM-dd."""
+    return F.when(F.col("FlightDate").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("FlightDate").try_cast("date"))
+
+
+def clean_flights(df: DataFrame) -> DataFrame:
+    """One typed row for each id among the rows with a real date; copies of a flight fall together map-side."""
+    code = plain_number("Cancelled")
+    typed = df.where(flight_date().isNotNull()).select(
+        "id", flight_date().alias("flight_date"), *[F.trim(c).alias(n) for c, n in (("Reporting_Airline", "carrier"), ("Origin", "origin"), ("Dest", "dest"))],
+        *[plain_number(c).alias(n) for c, n in (("DepDelay", "dep_delay"), ("ArrDelay", "arr_delay"), ("Distance", "distance"))],
+        F.when(code == 1, F.lit(True)).when(code == 0, F.lit(False)).alias("cancelled"), F.year(flight_date()).alias("year"))
+    return typed.groupBy("id").agg(F.min(F.struct(*[c for c in typed.columns if c != "id"])).alias("f")).select("id", "f.*")
+
+
+def clean_load_job(spark: SparkSession, source: str, target: str, rejected: str) -> None:
+    """Write the clean table, a folder for each year, and set rows without a real date aside unchanged; a rerun replaces both."""
+    flights = read_parquet(spark, source)
+    write_parquet(clean_flights(flights), target, partition_by=["year"], layout="balanced")
+    write_parquet(flights.where(flight_date().isNull()), rejected)
+
+
+def _clean_table(spark: SparkSession, tables: str) -> DataFrame:
+    root = scratch_path(spark, "clean-flights")
+    clean_load_job(spark, table_path(tables, "flights"), f"{root}/flights", f"{root}/rejected")
+    return read_partitioned(spark, f"{root}/flights", CLEAN_SCHEMA, fmt="parquet")
+
+
+def flight_clean_load(spark: SparkSession, tables: str) -> DataFrame:
+    return _clean_table(spark, tables).select("id", "flight_date", "year", "carrier", "origin", "dest", "dep_delay", "arr_delay", "distance", "cancelled")
+
+
+def punctuality(clean: DataFrame, max_delay: float = 15) -> DataFrame:
+    """Each carrier's share of flights on time by month, its place that month, and its share a year before."""
+    monthly = (clean.groupBy("carrier", F.trunc("flight_date", "month").alias("start"))
+               .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("arr_delay") < max_delay).alias("on_time"))
+               .withColumn("on_time_share", F.col("on_time") / F.col("flights")))
+    before = monthly.select("carrier", F.add_months("start", 12).alias("start"), F.col("on_time_share").alias("share_year_before"))
+    # A month has one row for each carrier.
+    place = F.rank().over(Window.partitionBy("start").orderBy(F.desc("on_time_share")))
+    return (monthly.withColumn("place", place).join(before, ["carrier", "start"], "left")
+            .select("carrier", F.date_format("start", "yyyy-MM").alias("month"), "flights", "on_time", "on_time_share", "place", "share_year_before"))
+
+
+def carrier_punctuality_report(spark: SparkSession, tables: str) -> DataFrame:
+    return punctuality(_clean_table(spark, tables))
+
+
 # ----------------------------------------------------------------- layouts
 
 def profile_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -343,6 +404,24 @@ WITH m AS (
   FROM o
 )"""
 
+_CLEAN = """
+WITH clean AS (
+  SELECT DISTINCT ON (id) id, d AS flight_date, CAST(year(d) AS INTEGER) AS year, trim(Reporting_Airline) AS carrier, trim(Origin) AS origin, trim(Dest) AS dest,
+         {dep} AS dep_delay, {arr} AS arr_delay, {dist} AS distance, CASE {cancelled} WHEN 1 THEN true WHEN 0 THEN false END AS cancelled
+  FROM (SELECT *, CASE WHEN regexp_full_match(FlightDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(FlightDate AS DATE) END AS d FROM flights)
+  WHERE d IS NOT NULL
+)""".format(**{name: f"CASE WHEN regexp_full_match(trim({c}, ' '), '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(trim({c}, ' ') AS DOUBLE) END"
+               for name, c in (("dep", "DepDelay"), ("arr", "ArrDelay"), ("dist", "Distance"), ("cancelled", "Cancelled"))})
+
+CLEAN_LOAD_SQL = _CLEAN + "\nSELECT * FROM clean"
+
+PUNCTUALITY_SQL = _CLEAN + """, monthly AS (
+  SELECT carrier, date_trunc('month', flight_date) AS start, count(*) AS flights, count(*) FILTER (WHERE arr_delay < 15) AS on_time FROM clean GROUP BY ALL
+)
+SELECT m.carrier, strftime(m.start, '%Y-%m') AS month, m.flights, m.on_time, m.on_time / m.flights AS on_time_share,
+       CAST(rank() OVER (PARTITION BY m.start ORDER BY m.on_time / m.flights DESC) AS INTEGER) AS place, b.on_time / b.flights AS share_year_before
+FROM monthly m LEFT JOIN monthly b ON b.carrier = m.carrier AND b.start = m.start - INTERVAL 1 YEAR"""
+
 CARRIER_COUNTS_SQL = f"""
 SELECT Reporting_Airline, count(*) AS total_flights FROM flights
 WHERE {_YEAR} >= 2005 GROUP BY Reporting_Airline ORDER BY Reporting_Airline"""

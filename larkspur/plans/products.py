@@ -210,6 +210,27 @@ def order_lines_with_products(spark: SparkSession, tables: str) -> DataFrame:
     return lines_with_products(read_order_items(spark, tables), read_products(spark, tables))
 
 
+def brand_sales(products: DataFrame, items: DataFrame) -> DataFrame:
+    """Products, units and revenue sold, and mean rating of each brand; copies of an order line count once.
+
+    Lines are reduced to one row for each product before they meet the
+    catalogue, so a product that holds most lines costs a row for each task.
+    """
+    lines = items.groupBy("order_id", "line_item_id").agg(F.min(F.struct("product_id", "quantity", "unit_price")).alias("l")).select("l.*")
+    sold = lines.groupBy("product_id").agg(F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"))
+    rated = documents(products).select("product_id", "d.brand", F.filter(F.transform("d.reviews", lambda r: r["rating"]), lambda x: x.isNotNull()).alias("rated"))
+    total = F.aggregate("rated", F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    each = rated.select("product_id", "brand", F.size("rated").alias("n"), total.alias("total")).join(sold, "product_id", "left")
+    return each.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("products"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(31,2)").alias("revenue"),
+        F.try_divide(F.sum("total"), F.sum(F.when(F.col("n") > 0, F.col("n")))).alias("avg_rating"))
+
+
+def brand_sales_report(spark: SparkSession, tables: str) -> DataFrame:
+    return brand_sales(read_products(spark, tables), read_order_items(spark, tables))
+
+
 def import_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read an export of multi-line JSON arrays, inferring the schema; absent fields are NULL."""
     df = read_json(spark, path, multiline=True)
@@ -285,3 +306,11 @@ JSON_ARRAY_IMPORT_SQL = _DOCS + """
 SELECT product_id, product_name, CAST(unit_price AS DOUBLE) AS unit_price,
        json_extract_string(d, '$.colour') AS colour, json_extract_string(d, '$.brand') AS brand
 FROM docs"""
+
+BRAND_SALES_SQL = _RATINGS + """,
+lines AS (SELECT DISTINCT ON (order_id, line_item_id) * FROM order_items),
+sold AS (SELECT product_id, sum(quantity) AS units, sum(quantity * unit_price) AS revenue FROM lines GROUP BY 1),
+rated AS (SELECT product_id, sum(rating) AS total, count(rating) AS n FROM ratings GROUP BY 1)
+SELECT json_extract_string(d, '$.brand') AS brand, count(*) AS products, CAST(coalesce(sum(units), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(31, 2)) AS revenue, CAST(sum(total) AS DOUBLE) / nullif(sum(n), 0) AS avg_rating
+FROM docs LEFT JOIN sold USING (product_id) LEFT JOIN rated USING (product_id) GROUP BY 1"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.operators.relational import run_sql
@@ -47,6 +47,30 @@ def taxi_shared_trips(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def daily_peaks(df: DataFrame) -> DataFrame:
+    """The largest number of trips that each vendor had under way at once on each day, and when it was first reached.
+
+    A trip counts from its pickup up to its dropoff. It is cut at midnight,
+    so a day is added up by itself, from one row for each moment at which the
+    number changes.
+    """
+    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    last = (dropoff - F.expr("INTERVAL 1 MICROSECOND")).cast("date")
+    parts = df.where(dropoff > pickup).select("VendorID", pickup.alias("pickup"), dropoff.alias("dropoff"), F.explode(F.sequence(pickup.cast("date"), last)).alias("day"))
+    midnight = F.col("day").cast("timestamp_ntz")
+    begins = F.struct(F.greatest("pickup", midnight).alias("moment"), F.lit(1).alias("change"))
+    ends = F.struct(F.when(F.col("dropoff").cast("date") == F.col("day"), F.col("dropoff")).alias("moment"), F.lit(-1).alias("change"))
+    changes = (parts.select("VendorID", "day", F.inline(F.array(begins, ends))).where("moment is not null")
+               .groupBy("VendorID", "day", "moment").agg(F.sum("change").alias("change")))
+    under_way = F.sum("change").over(Window.partitionBy("VendorID", "day").orderBy("moment"))
+    best = changes.withColumn("trips", under_way).groupBy("VendorID", "day").agg(F.min(F.struct((-F.col("trips")).alias("least"), "moment")).alias("best"))
+    return best.select("VendorID", "day", (-F.col("best.least")).alias("peak_trips"), F.col("best.moment").alias("peak_at"))
+
+
+def taxi_vendor_daily_peak(spark: SparkSession, tables: str) -> DataFrame:
+    return daily_peaks(read_parquet(spark, table_path(tables, "taxi_trips")))
+
+
 def zone_hourly_trips(df: DataFrame) -> DataFrame:
     """Trips, revenue and mean passengers per pickup zone and pickup hour."""
     ts = F.col("tpep_pickup_datetime")
@@ -87,3 +111,17 @@ ZONE_HOURLY_TRIPS_SQL = """
 SELECT PULocationID, date_trunc('hour', tpep_pickup_datetime) AS hour, count(*) AS trips,
        sum(total_amount) AS revenue, avg(passenger_count) AS mean_passengers
 FROM taxi_trips GROUP BY ALL"""
+
+VENDOR_DAILY_PEAK_SQL = """
+WITH parts AS (
+  SELECT VendorID, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff,
+         unnest(generate_series(date_trunc('day', tpep_pickup_datetime)::TIMESTAMP, tpep_dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day
+  FROM taxi_trips WHERE tpep_dropoff_datetime > tpep_pickup_datetime
+), changes AS (
+  SELECT VendorID, day, greatest(pickup, day) AS moment, 1 AS change FROM parts
+  UNION ALL SELECT VendorID, day, dropoff, -1 FROM parts WHERE dropoff < day + INTERVAL 1 DAY
+), counts AS (
+  SELECT VendorID, day, moment, sum(sum(change)) OVER (PARTITION BY VendorID, day ORDER BY moment) AS trips FROM changes GROUP BY VendorID, day, moment
+)
+SELECT DISTINCT ON (VendorID, day) VendorID, CAST(day AS DATE) AS day, CAST(trips AS BIGINT) AS peak_trips, moment AS peak_at
+FROM counts ORDER BY VendorID, day, trips DESC, moment"""

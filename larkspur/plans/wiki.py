@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,6 +107,30 @@ def wiki_channel_counts(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def editing_sessions(df: DataFrame, max_break_seconds: int = 1800) -> DataFrame:
+    """Each user's edits in sessions that end after ``max_break_seconds`` without an edit.
+
+    Edits in one slot of that length belong together, so sessions are built
+    from one row for each user and slot, however many edits that holds.
+    """
+    width = max_break_seconds * 1_000_000
+    time = F.try_to_timestamp("time", F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
+    timed = df.select("user", "page", "delta", time.alias("at")).where("at is not null").withColumn("slot", F.floor(F.unix_micros("at") / width))
+    slots = timed.groupBy("user", "slot").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n"), F.sum("delta").alias("change"))
+    order = Window.partitionBy("user").orderBy("slot")
+    begins = F.coalesce(F.unix_micros("first") - F.unix_micros(F.lag("last").over(order)) > width, F.lit(True))
+    slots = slots.withColumn("begins", begins).withColumn("session", F.sum(F.col("begins").cast("int")).over(order))
+    pages = (timed.select("user", "slot", "page").distinct().join(slots.select("user", "slot", "session"), ["user", "slot"])
+             .groupBy("user", "session").agg(F.count_distinct("page").alias("pages")))
+    sessions = slots.groupBy("user", "session").agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+                                                    F.sum("n").alias("edits"), F.sum("change").alias("delta"))
+    return sessions.join(pages, ["user", "session"]).select("user", "session_start", "session_end", "edits", "pages", "delta")
+
+
+def wiki_editing_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    return editing_sessions(read_parquet(spark, table_path(tables, "wiki_edits")))
+
+
 def hourly_channel_edits(df: DataFrame) -> DataFrame:
     """Edits, characters added and deleted per channel and UTC hour of the event time."""
     ts = F.col("time").try_cast("timestamp")
@@ -149,3 +173,14 @@ HOURLY_CHANNEL_EDITS_SQL = """
 SELECT channel, date_trunc('hour', timezone('UTC', TRY_CAST(time AS TIMESTAMPTZ))) AS hour,
        count(*) AS edits, sum(added) AS added, sum(deleted) AS deleted
 FROM wiki_edits WHERE TRY_CAST(time AS TIMESTAMPTZ) IS NOT NULL GROUP BY ALL"""
+
+EDITING_SESSIONS_SQL = """
+WITH timed AS (
+  SELECT "user", page, delta, timezone('UTC', TRY_CAST(time AS TIMESTAMPTZ)) AS moment FROM wiki_edits WHERE TRY_CAST(time AS TIMESTAMPTZ) IS NOT NULL
+), marked AS (
+  SELECT *, coalesce(moment - lag(moment) OVER (PARTITION BY "user" ORDER BY moment) > INTERVAL 30 MINUTE, true) AS begins FROM timed
+), numbered AS (
+  SELECT *, sum(begins::INTEGER) OVER (PARTITION BY "user" ORDER BY moment ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT "user", min(moment) AS session_start, max(moment) AS session_end, count(*) AS edits, count(DISTINCT page) AS pages, CAST(sum(delta) AS BIGINT) AS delta
+FROM numbered GROUP BY "user", session"""

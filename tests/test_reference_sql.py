@@ -68,6 +68,15 @@ CASES = [
     (sensors.sensor_late_readings, sensors.LATE_READINGS_SQL),
     (sensors.sensor_area_hourly_stats, sensors.AREA_HOURLY_STATS_SQL),
     (sensors.sensor_per_second_counts, sensors.PER_SECOND_COUNTS_SQL),
+    (flights.flight_clean_load, flights.CLEAN_LOAD_SQL),
+    (flights.carrier_punctuality_report, flights.PUNCTUALITY_SQL),
+    (sensors.sensor_outages, sensors.OUTAGES_SQL),
+    (wiki.wiki_editing_sessions, wiki.EDITING_SESSIONS_SQL),
+    (taxi.taxi_vendor_daily_peak, taxi.VENDOR_DAILY_PEAK_SQL),
+    (fx.fx_daily_series, fx.DAILY_SERIES_SQL),
+    (bank.bank_currency_positions, bank.CURRENCY_POSITIONS_SQL),
+    (products.brand_sales_report, products.BRAND_SALES_SQL),
+    (retail.shopper_quality_report, retail.QUALITY_REPORT_SQL),
 ]
 
 
