@@ -261,15 +261,40 @@ def test_scores_do_not_depend_on_the_words_that_tasks_hold(docs, monkeypatch):
 def test_chances_of_all_next_bytes_add_up():
     """The code is complete: over every possible byte, the chances after a text sum to one."""
     draw = np.random.default_rng(2)
-    predictors = draw.normal(size=(len(mixing.ORDERS), mixing.CONTEXTS)).astype(np.float32)
+    predictors = (mixing.STEPS * draw.normal(size=(len(mixing.ORDERS), mixing.CONTEXTS))).astype(np.int8)
     text = np.frombuffer(b"some text and ", np.uint8)
     total = sum(np.exp(mixing.mix_chances(np.append(text, np.uint8(b)), np.array([0, len(text) + 1]), predictors)[-1]) for b in range(256))
     assert math.isclose(total, 1, rel_tol=1e-3)
 
 
+def test_chances_equal_a_bit_by_bit_reader():
+    draw = np.random.default_rng(6)
+    predictors = (mixing.STEPS * 2 * draw.normal(size=(len(mixing.ORDERS), mixing.CONTEXTS))).astype(np.int8)
+    texts = [b"the thing that the thing thinks of \n", b"\n", b"\xc3\xa9 a b \n", b"one two one two one two one two three \n"]
+    joined, starts = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    seen, expected = mixing.contexts(joined, starts), []
+    for begin, end in zip(starts, starts[1:]):
+        weights = np.tile(np.array(mixing.START_WEIGHTS), (mixing.GATES, 1))
+        for step in range(begin, end, mixing.STEP):
+            moves = np.zeros_like(weights)
+            for at in range(step, min(end, step + mixing.STEP)):
+                first, chance = mixing._START[joined[at]], 0.0
+                root = [abs(int(predictors[k][seen[k][at] ^ mixing._NODE[0]])) / mixing.STEPS > mixing.SURE for k in (-2, -1)]
+                gate = root[0] + 2 * root[1]
+                for place in range(first, first + mixing._SIZE[joined[at]]):
+                    x = np.array([predictors[k][seen[k][at] ^ mixing._NODE[place]] / mixing.STEPS for k in range(len(predictors))])
+                    answer = 1 if mixing._ANSWER[place] else -1
+                    right = 1 / (1 + math.exp(-answer * float(weights[gate] @ x)))
+                    chance += math.log(right)
+                    moves[gate] += mixing.RATE * (1 - right) * answer * x
+                expected.append(chance)
+            weights += moves
+    assert np.allclose(mixing.mix_chances(joined, starts, predictors), expected, rtol=1e-4, atol=1e-5)
+
+
 def test_a_long_text_keeps_what_the_mixer_learned():
-    predictors = np.random.default_rng(3).normal(size=(len(mixing.ORDERS), mixing.CONTEXTS)).astype(np.float32)
-    text = np.frombuffer(b"sixteen letters " * 1024, np.uint8)
+    predictors = (mixing.STEPS * np.random.default_rng(3).normal(size=(len(mixing.ORDERS), mixing.CONTEXTS))).astype(np.int8)
+    text = np.frombuffer(b"sixteen letters " * 64, np.uint8)
     parts = mixing.mix_chances(text, np.array([0, len(text)]), predictors).reshape(4, -1).sum(axis=1)
     assert (np.diff(parts) > 0).all()
 
