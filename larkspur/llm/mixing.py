@@ -46,7 +46,8 @@ PRIOR = 0.3
 #: The least chance that a word can have.
 LEAST = 1e-300
 
-SLICE = 1 << 20
+#: Text bytes handled at once, and slots whose counts are packed at once.
+SLICE, PACKED = 1 << 19, 1 << 19
 END, SPACE = 10, 32
 #: Bytes from the most to the least common in ordinary text; all others follow in order.
 COMMON = b" etaoinshrdlucmwfgypbvk,.\n\xc3jxqz'-\"0123456789"
@@ -198,11 +199,10 @@ def fit_predictors(docs: DataFrame) -> np.ndarray:
                 slot = np.sort(slots(context, sizes, nodes) << np.uint32(1) | answers)
                 first = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]]))[: len(slot)]
                 total[slot[first]] += np.diff(np.append(first, len(slot))).astype(np.uint32)
-        for order, total in enumerate(totals):
-            no, yes = total.reshape(-1, 2).T
-            slot = np.flatnonzero(no + yes)
-            place = slot + order * CONTEXTS
-            yield from pack(place * buckets // (len(ORDERS) * CONTEXTS), {"slot": place.astype(np.uint32), "no": no[slot], "yes": yes[slot]})
+        no, yes = totals.reshape(-1, 2).T
+        for at in range(0, len(no), PACKED):  # a part at a time, which needs little memory beside the counts
+            slot = np.flatnonzero(no[at : at + PACKED] | yes[at : at + PACKED]) + at
+            yield from pack(slot * buckets // len(no), {"slot": slot.astype(np.uint32), "no": no[slot], "yes": yes[slot]})
 
     def add(table: pa.Table) -> pa.Table:
         slot, no, yes = (unpack(table, n, np.uint32) for n in ("slot", "no", "yes"))
@@ -227,7 +227,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = np.empty(0, np.int64), np.empty(0, np.int64)
-        for part in slices(batches, "text", 4 * SLICE):
+        for part in slices(batches, "text", 8 * SLICE):
             data, starts = text_bytes(part.column("text"))
             found, more = np.unique(_word_hashes(data, *words(data, starts)[:2]), return_counts=True)
             held, which = np.unique(np.concatenate([held, found, [0]]), return_inverse=True)

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Vectors and queries that meet in one task.
-BLOCK, QUERIES = 16_384, 4096
+#: Vectors and queries that meet in one task. Every vector travels once for each lot of queries.
+BLOCK, QUERIES = 16_384, 65_536
 #: Queries whose bounds are held at once; cells along each dimension.
 BATCH, CELLS = 128, 16
 

@@ -53,6 +53,12 @@ def test_the_body_is_found_beside_and_inside_of_misleading_elements(spark):
         assert main_texts(spark, [page]) == [body]
 
 
+def test_sections_with_anchors_stay_in_their_article(spark):
+    page = """<div id="sidebar-left">gone</div><article><h2 id="related-work">Related work</h2><section id="social-history"><p>of the town</section><h3 class="share">Shares</h3>
+        <div class="related-posts">gone</div><div id="comments">gone</div><p id=notice-board>and its <span id="ad-hoc">board</span></article>"""
+    assert main_texts(spark, [page]) == ["Related work\nof the town\nShares\nand its board"]
+
+
 def test_archives_round_trip(spark, workdir):
     copies = [(10 + i, f"http://c.example/{i}", PAGES[0][2]) for i in range(5)]
     big = np.random.default_rng(1).integers(32, 127, 17 << 20, np.uint8).tobytes().decode()
