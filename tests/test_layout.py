@@ -25,6 +25,18 @@ def test_repartitioned_write_caps_files_per_directory(spark, tables, workdir):
         assert len(glob.glob(f"{folder}/part-*")) <= 3
 
 
+def test_many_capped_files_are_written_by_several_tasks(spark, workdir):
+    from pyspark.sql import functions as F
+    # Made-up flights: 1,000 rows in two years, two rows to a file.
+    rows = spark.range(1_000).select(*[(F.col("id") % 2 + 2015 if c == "Year" else F.col("id")).cast("string").alias(c) for c in flights.FLIGHT_COLUMNS])
+    flights.write_year_layout(rows, f"{workdir}/capped", max_rows=2)
+    files = glob.glob(f"{workdir}/capped/Year=*/part-*")
+    assert len({re.search(r"part-(\d+)", f)[1] for f in files}) > 2
+    back = flights.read_layout(spark, f"{workdir}/capped")
+    assert back.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] == 2
+    assert sorted(back.collect()) == sorted(rows.collect())
+
+
 def test_rewrite_file_counts(spark, tables, workdir):
     flights.rewrite_csv(read_parquet(spark, table_path(tables, "flights")).repartition(7), workdir)
     assert len(glob.glob(f"{workdir}/coalesced/part-*")) <= 5
