@@ -37,6 +37,23 @@ def test_many_capped_files_are_written_by_several_tasks(spark, workdir):
     assert sorted(back.collect()) == sorted(rows.collect())
 
 
+def test_partitioned_csv_write_does_not_sort_its_rows(spark, workdir, monkeypatch):
+    from larkspur.sources import files
+    key, write, seen = "spark.sql.maxConcurrentOutputFileWriters", files.write_csv, []
+
+    def watched(*args, **kwargs):
+        seen.append(int(spark.conf.get(key)))
+        write(*args, **kwargs)
+
+    before = spark.conf.get(key)
+    monkeypatch.setattr(files, "write_csv", watched)
+    # Made-up rows in more directories than a task keeps files open for.
+    rows = spark.range(1_000).selectExpr("cast(id % 150 as string) k", "cast(id as string) v")
+    files.write_partitioned(rows, f"{workdir}/open", by=["k"], tasks=3)
+    assert seen == [files.OPEN_FILES] and spark.conf.get(key) == before
+    assert sorted(files.read_partitioned(spark, f"{workdir}/open", files.string_schema(["v", "k"])).select("k", "v").collect()) == sorted(rows.collect())
+
+
 def test_rewrite_file_counts(spark, tables, workdir):
     flights.rewrite_csv(read_parquet(spark, table_path(tables, "flights")).repartition(7), workdir)
     assert len(glob.glob(f"{workdir}/coalesced/part-*")) <= 5
