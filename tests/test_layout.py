@@ -60,6 +60,24 @@ def test_rewrite_file_counts(spark, tables, workdir):
     assert len(glob.glob(f"{workdir}/rebalanced/part-*")) == 10
 
 
+def test_large_copies_are_read_by_several_tasks_unless_values_hold_line_breaks(spark, workdir):
+    from pyspark.sql import functions as F
+    # Made-up flights, once with a city of two lines.
+    rows = spark.range(2_000).select(*[F.col("id").cast("string").alias(c) for c in flights.FLIGHT_COLUMNS])
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        for name, df in (("plain", rows), ("broken", rows.withColumn("DestCityName", F.when(F.col("id") == 7, F.lit("A\rB")).otherwise(F.lit("C"))))):
+            df.write.parquet(f"{workdir}/{name}/flights.parquet")
+            copies = flights.flight_csv_rewrite(spark, f"{workdir}/{name}")
+            tasks = copies.where("copy = 'coalesced'").select(F.input_file_name().alias("f"), F.spark_partition_id().alias("p")).distinct().groupBy("f").count()
+            assert (tasks.agg(F.max("count")).first()[0] > 1) == (name == "plain")
+            for copy in ("coalesced", "rebalanced"):
+                assert sorted(copies.where(F.col("copy") == copy).drop("copy").collect()) == sorted(df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
 def test_csv_round_trip_keeps_spaces_quotes_empty_and_null(spark, workdir):
     from larkspur.sources.files import read_csv, write_csv
     rows = [(" lead", "trail ", 'q"uote', "a,b"), ("", None, "line\nbreak", "x")]
