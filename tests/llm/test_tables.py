@@ -53,6 +53,17 @@ def test_the_body_is_found_beside_and_inside_of_misleading_elements(spark):
         assert main_texts(spark, [page]) == [body]
 
 
+def test_a_notice_that_most_articles_repeat_is_no_text(spark):
+    notice, shared = "Get our letter with all the news each week", "As the old saying of this town goes"
+    own = ["\n".join(" ".join(f"w{i}x{k}x{j}" for j in range(20)) for k in range(3)) for i in range(8)]
+    own[:3] = [f"{text}\n{shared}" for text in own[:3]]
+    pages = ["<article><p>" + f"{text}\n{notice}".replace("\n", "<p>") + "</article>" for text in own]
+    assert main_texts(spark, pages) == own
+    assert main_texts(spark, pages[:4]) == [f"{text}\n{notice}" for text in own[:4]]  # too few to tell
+    versions = [f"{own[5]}\nversion {i} of this text" for i in range(8)]
+    assert main_texts(spark, ["<article><p>" + text.replace("\n", "<p>") + "</article>" for text in versions]) == versions
+
+
 def test_sections_with_anchors_stay_in_their_article(spark):
     page = """<div id="sidebar-left">gone</div><article><h2 id="related-work">Related work</h2><section id="social-history"><p>of the town</section><h3 class="share">Shares</h3>
         <div class="related-posts">gone</div><div id="comments">gone</div><p id=notice-board>and its <span id="ad-hoc">board</span></article>"""
