@@ -194,11 +194,10 @@ def fit_predictors(docs: DataFrame) -> np.ndarray:
             data, starts = text_bytes(part.column("text"))
             joined, starts = plain_bytes(data, starts, *words(data, starts))
             sizes, place = choices(joined)
-            nodes, answers = _NODE[place], _ANSWER[place]
+            # Each record is a pair of counts, one for either answer.
+            nodes = _NODE[place] << np.uint32(1) | _ANSWER[place]
             for total, context in zip(totals, contexts(joined, starts), strict=True):
-                slot = np.sort(slots(context, sizes, nodes) << np.uint32(1) | answers)
-                first = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]]))[: len(slot)]
-                total[slot[first]] += np.diff(np.append(first, len(slot))).astype(np.uint32)
+                np.add.at(total, slots(context << np.uint32(1), sizes, nodes).astype(np.intp), np.uint32(1))
         no, yes = totals.reshape(-1, 2).T
         for at in range(0, len(no), PACKED):  # a part at a time, which needs little memory beside the counts
             slot = np.flatnonzero(no[at : at + PACKED] | yes[at : at + PACKED]) + at
