@@ -92,11 +92,16 @@ class SpanHash:
         return mix((self.sums[width : width + n] - self.sums[:n]) * SpanHash._down[:n])
 
 
-def words(data: np.ndarray, starts: np.ndarray, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every run without ``gaps`` (white space), and how many each text has before it (with the total last)."""
+def words(data: np.ndarray, starts: np.ndarray, gaps: np.ndarray = SPACES, parts: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run without ``gaps`` (white space), and how many each text has before it (with the total last).
+
+    With ``parts``, a run also ends where a byte of the second kind follows one of the first.
+    """
     inside = ~gaps[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
+    if parts:
+        first[1:] |= parts[0][data[:-1]] & parts[1][data[1:]]
     edges = starts[:-1][starts[:-1] < len(data)]
     first[edges] = inside[edges]
     last = inside.copy()

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from larkspur.llm import decontaminate, languages, mixing, packing, shingle_join, suffixes
+from larkspur.llm.tokens import WordTokens
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, bucket int, component string, lot string"
@@ -183,6 +184,23 @@ def test_packed_pieces_hold_every_id_once(docs, nothing):
     assert packing.pack_documents(nothing, TOKENIZER).count() == 0
 
 
+def test_words_keep_their_ids_beside_marks():
+    tokenizer, words = Tokenizer.from_file(TOKENIZER), WordTokens(TOKENIZER)
+
+    def ids(text: str) -> list[int]:
+        data = np.frombuffer(text.encode(), np.uint8)
+        return words.encode(data, np.array([0, len(data)]))[0].tolist()
+
+    # Odd words made up for the test: special tokens in two cases, letters that change their length, unusual spaces.
+    for text in ("It's the dogs' bowl, isn't it? a-b_c 'tis x'sy don'T'll", "<|ENDOFTEXT|> a<|endoftext|>b <|endoftext|", "\u0130stanbul, \u212aelvin e\u0301t\u00e9. \u00c9T\u00c9! \ufb01n",
+                 "a\u00a0b\u3000c, \u00d7\u00f7 na\u00efve\u00bb. r2d2; 3,5%", "\u043f\u0440\u0438\u0432\u0435\u0442, \u4e16\u754c! \u0301a, \x1cb"):
+        assert ids(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    ids("plain words , . !")
+    known = words.used
+    ids("plain, words. Plain! WORDS")
+    assert words.used == known  # nothing was new
+
+
 def test_first_fit_takes_the_first_bin_with_room():
     lengths = np.array([6, 5, 5, 4, 3, 10, 1])
     bins, offsets = packing.first_fit_decreasing(lengths, 10)
